@@ -184,3 +184,86 @@ REFERENCE_LENGTH_SQL = (
     + """SELECT level, CAST(max(length(payload) + length(regexp_replace(payload, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))) AS BIGINT) AS max_len_utf16
 FROM p WHERE hit AND level IS NOT NULL GROUP BY level"""
 )
+
+LEVEL_PER_HOST_SQL = (
+    PARSED_LINES_SQL
+    + """SELECT f.host_id, p.level, CAST(count(*) AS BIGINT) AS n FROM p JOIN log_files f USING (file_id)
+WHERE p.level IS NOT NULL GROUP BY f.host_id, p.level"""
+)
+
+LEVEL_PER_CLUSTER_SQL = (
+    PARSED_LINES_SQL
+    + """SELECT h.cluster, p.level, CAST(count(*) AS BIGINT) AS n FROM p JOIN log_files f USING (file_id)
+JOIN hosts h ON h.host_id = f.host_id WHERE p.level IS NOT NULL GROUP BY h.cluster, p.level"""
+)
+
+LEVEL_PER_FILE_SQL = (
+    PARSED_LINES_SQL
+    + f"""SELECT file_id, level, CAST(count(*) FILTER (WHERE hit AND time_ms > {S_MS} AND time_ms < {E_MS}) AS BIGINT) AS n
+FROM p WHERE time_ms IS NOT NULL AND level IS NOT NULL GROUP BY file_id, level"""
+)
+
+HOST_LEADERBOARD_SQL = (
+    PARSED_LINES_SQL
+    + """, c AS (SELECT f.host_id, count(*) AS n FROM p JOIN log_files f USING (file_id)
+  WHERE p.level = 'ERROR' AND p.hit GROUP BY f.host_id)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, host_id) AS BIGINT) AS rank, host_id, CAST(n AS BIGINT) AS n FROM c"""
+)
+
+INPUT_TIME_RANGE_SQL = (
+    PARSED_LINES_SQL
+    + """, t AS (SELECT file_id, arg_min(time_ms, byte_offset) AS first_ms, arg_max(time_ms, byte_offset) AS last_ms
+  FROM p WHERE time_ms IS NOT NULL GROUP BY file_id),
+c AS (SELECT file_id, count(*) AS lines FROM p GROUP BY file_id)
+SELECT file_id, first_ms, last_ms, CAST(lines AS BIGINT) AS lines FROM t JOIN c USING (file_id)"""
+)
+
+ERROR_INTERVALS_FROM_FIRST_SQL = (
+    PARSED_LINES_SQL
+    + f""", t AS (SELECT file_id, arg_min(time_ms, byte_offset) AS s FROM p WHERE time_ms IS NOT NULL GROUP BY file_id),
+q AS (SELECT p.file_id, ((((t.s + CASE WHEN CAST(trunc((time_ms - t.s) / {W_MS}) AS BIGINT) = 0 THEN 0
+    ELSE CAST(trunc((time_ms - t.s) / {W_MS}) AS BIGINT) - 1 END * {W_MS}) % 86400000) + 86400000) % 86400000) AS b
+  FROM p JOIN t USING (file_id) WHERE p.level = 'ERROR' AND p.hit AND p.time_ms IS NOT NULL)
+SELECT file_id, {label_sql('b')} AS interval_label, CAST(count(*) AS BIGINT) AS n FROM q GROUP BY file_id, b"""
+)
+
+SHIPPED_LINE_GAPS_SQL = (
+    """WITH d AS (SELECT DISTINCT ON (line_id) line_id, file_id, byte_offset, line FROM log_lines),
+o AS (SELECT file_id, byte_offset, byte_offset + strlen(line) + 1 AS e,
+  lead(byte_offset) OVER (PARTITION BY file_id ORDER BY byte_offset, line_id) AS nxt FROM d)
+SELECT file_id, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE nxt IS NOT NULL AND nxt <> e) AS BIGINT) AS gaps,
+  CAST(coalesce(sum(nxt - e) FILTER (WHERE nxt IS NOT NULL AND nxt <> e), 0) AS BIGINT) AS missing_bytes,
+  min(byte_offset) AS first_offset FROM o GROUP BY file_id"""
+)
+
+# Dated lines: the file's date plus one day per rollover seen so far in byte order.
+DATED_LINES_SQL = (
+    PARSED_LINES_SQL
+    + """, t AS (SELECT p.*, lag(time_ms) OVER (PARTITION BY file_id ORDER BY byte_offset, line_id) AS prev
+  FROM p WHERE time_ms IS NOT NULL),
+k AS (SELECT t.*, sum(CASE WHEN prev - time_ms > 43200000 THEN 1 ELSE 0 END)
+  OVER (PARTITION BY file_id ORDER BY byte_offset, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS k FROM t),
+dl AS (SELECT k.*, CAST(f.log_date AS TIMESTAMP) + to_milliseconds(k.k * 86400000 + k.time_ms) AS event_ts
+  FROM k JOIN log_files f USING (file_id) WHERE f.log_date IS NOT NULL)
+"""
+)
+
+MIDNIGHT_ROLLOVER_SQL = DATED_LINES_SQL + "SELECT line_id, file_id, event_ts FROM dl"
+
+LATE_SHIPPED_SQL = (
+    DATED_LINES_SQL
+    + """SELECT line_id, file_id, event_ts, shipped_at, CAST(date_diff('microsecond', event_ts, shipped_at) AS BIGINT) AS delay_us
+FROM dl WHERE shipped_at > event_ts + INTERVAL 1 HOUR"""
+)
+
+DATED_LEVEL_COUNTS_SQL = (
+    DATED_LINES_SQL
+    + "SELECT CAST(event_ts AS DATE) AS day, level, CAST(count(*) AS BIGINT) AS n FROM dl WHERE level IS NOT NULL GROUP BY 1, 2"
+)
+
+DATED_ERROR_INTERVALS_SQL = (
+    DATED_LINES_SQL
+    + f"""SELECT event_ts - to_milliseconds((((time_ms - {S_MS}) % {W_MS}) + {W_MS}) % {W_MS}) AS interval_start,
+  CAST(count(*) AS BIGINT) AS n FROM dl WHERE level = 'ERROR' AND hit GROUP BY 1"""
+)
