@@ -267,3 +267,10 @@ DATED_ERROR_INTERVALS_SQL = (
     + f"""SELECT event_ts - to_milliseconds((((time_ms - {S_MS}) % {W_MS}) + {W_MS}) % {W_MS}) AS interval_start,
   CAST(count(*) AS BIGINT) AS n FROM dl WHERE level = 'ERROR' AND hit GROUP BY 1"""
 )
+
+ALL_REPORTS_SQL = (
+    f"SELECT 'mode1' AS report, level AS key, n AS value FROM ({LEVEL_DISTRIBUTION_SQL}) "
+    f"UNION ALL SELECT 'mode2', interval_label, n FROM ({ERRORS_PER_INTERVAL_SQL}) "
+    f"UNION ALL SELECT 'mode3', level, n FROM ({LEVEL_TOKEN_COUNTS_SQL}) "
+    f"UNION ALL SELECT 'mode4', level, max_len FROM ({MAX_PAYLOAD_LENGTH_SQL})"
+)
