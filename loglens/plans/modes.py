@@ -11,12 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions.clock import interval_label, shifted_start
-from loglens.functions.lines import tokens_of
 from loglens.operators import reports as R
-from loglens.operators.filters import in_window, is_level, matches
-from loglens.operators.parse import malformed_reason, structure_lines, distinct_lines, with_fields
-from loglens.params import LEVEL_WORDS, SHIPPED, ReportParams
+from loglens.operators.multi import aggregate_tagged, tagged_rows
+from loglens.operators.parse import distinct_lines, malformed_reason, structure_lines
+from loglens.params import SHIPPED, ReportParams
 from loglens.plans.lines import fields, log_lines
 from loglens.session import fresh_path
 from loglens.sources.reports import read_report, sort_key_by_length, write_report
@@ -81,70 +79,15 @@ def report_tsv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return level_distribution_report(spark, tables_dir)
 
 
-def all_reports(logs: DataFrame, params: ReportParams = SHIPPED, words=LEVEL_WORDS, key: str = "line_id") -> DataFrame:
+def all_reports(logs: DataFrame, params: ReportParams = SHIPPED, key: str = "line_id") -> DataFrame:
     """The four coded reports from a single pass over the lines.
 
     Each line emits one small tagged row per report it feeds; a single
     aggregation then counts distinct (line, position) ids per report key and
     takes mode 4's maximum, so the lines are scanned and shuffled once.
     """
-    w = params.width_ms
-    timed_level = F.col("time_ms").isNotNull() & F.col("level").isNotNull()
-    hit = matches(params.pattern)
-    uid = F.struct(F.col(key).alias("id"), F.lit(0).alias("pos"))
-    m1 = F.when(
-        timed_level,
-        F.struct(
-            F.lit("mode1").alias("report"),
-            F.col("level").alias("key"),
-            F.when(in_window(params.start_ms, params.end_ms) & hit, uid).alias("uid"),
-            F.lit(None).cast("long").alias("len"),
-        ),
-    )
-    m2 = F.when(
-        is_level("ERROR") & F.col("time_ms").isNotNull() & hit,
-        F.struct(
-            F.lit("mode2").alias("report"),
-            interval_label(shifted_start("time_ms", params.start_ms, w), w).alias("key"),
-            uid.alias("uid"),
-            F.lit(None).cast("long").alias("len"),
-        ),
-    )
-    m4 = F.when(
-        F.col("level").isNotNull() & hit,
-        F.struct(
-            F.lit("mode4").alias("report"),
-            F.col("level").alias("key"),
-            F.lit(None).cast(uid_type()).alias("uid"),
-            F.length("payload").cast("long").alias("len"),
-        ),
-    )
-    toks = tokens_of(F.col("line"))
-    m3 = F.filter(
-        F.transform(
-            toks,
-            lambda t, i: F.when(
-                t.isin(*words),
-                F.struct(
-                    F.lit("mode3").alias("report"),
-                    t.alias("key"),
-                    F.struct(F.col(key).alias("id"), (i + 1).alias("pos")).alias("uid"),
-                    F.lit(None).cast("long").alias("len"),
-                ),
-            ),
-        ),
-        lambda s: s.isNotNull(),
-    )
-    tagged = F.concat(F.filter(F.array(m1, m2, m4), lambda s: s.isNotNull()), m3)
-    rows = logs.select(F.explode(tagged).alias("r")).select("r.*")
-    agg = rows.groupBy("report", "key").agg(F.count_distinct("uid").alias("n"), F.max("len").alias("max_len"))
-    return agg.select(
-        "report", "key", F.when(F.col("report") == "mode4", F.col("max_len")).otherwise(F.col("n")).cast("long").alias("value")
-    )
-
-
-def uid_type() -> str:
-    return "struct<id:bigint,pos:int>"
+    rows = tagged_rows(logs, params.pattern, params.start_ms, params.end_ms, params.width_ms, key=key)
+    return aggregate_tagged(rows)
 
 
 def all_reports_one_scan(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
