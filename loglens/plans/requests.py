@@ -177,3 +177,61 @@ def request_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests, configs, files, lines = _tables(spark, tables_dir)
     statuses = request_statuses(requests, configs, files, lines)
     return request_report_rows(statuses, files, lines, requests).select("request_id", "key", "value")
+
+
+def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.parquet(f"{root}/manifest")
+    except AnalysisException:
+        return None
+
+
+def run_requests(spark: SparkSession, tables_dir: str, root: str, stop_after_batches: int | None = None) -> DataFrame:
+    """Run requests in submission-day batches, recording each finished batch.
+
+    A batch's reports go to a folder of their own attempt; only after they
+    are written is the batch appended to ``<root>/manifest``.  On a rerun with
+    the same ``root`` the manifest's requests are skipped, so a request that
+    finished is never run twice and keeps its status, and the reports of an
+    attempt that never reached the manifest are ignored.  Returns every
+    request's status: from the manifest for finished runs, ``pending`` for
+    runnable requests not yet finished.
+    """
+    requests, configs, files, lines = _tables(spark, tables_dir)
+    statuses = request_statuses(requests, configs, files, lines).checkpoint(eager=True)
+    manifest = _read_manifest(spark, root)
+    todo = statuses.where(F.col("status") == "ran")
+    if manifest is not None:
+        todo = todo.join(manifest.select("request_id"), "request_id", "left_anti")
+    todo = todo.withColumn("batch_day", F.to_date("requested_at"))
+    days = [r["batch_day"] for r in todo.select("batch_day").distinct().orderBy("batch_day").collect()]
+    for i, day in enumerate(days):
+        if stop_after_batches is not None and i >= stop_after_batches:
+            break
+        batch = todo.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
+        attempt = uuid.uuid4().hex
+        write_request_reports(request_report_rows(batch, files, lines, requests), f"{root}/reports/attempt={attempt}")
+        batch.select("request_id", "status", "files", "lines_in", F.lit(attempt).alias("attempt")).write.mode(
+            "append"
+        ).parquet(f"{root}/manifest")
+    manifest = _read_manifest(spark, root)
+    others = statuses.where(F.col("status") != "ran").select("request_id", "status", "files", "lines_in")
+    if manifest is None:
+        finished = spark.createDataFrame([], "request_id bigint, status string, files bigint, lines_in bigint")
+    else:
+        finished = manifest.select("request_id", "status", "files", "lines_in")
+    pending = (
+        statuses.where(F.col("status") == "ran")
+        .join(finished.select("request_id"), "request_id", "left_anti")
+        .select("request_id", F.lit("pending").alias("status"), F.lit(None).cast("long").alias("files"), F.lit(None).cast("long").alias("lines_in"))
+    )
+    return others.unionByName(finished).unionByName(pending)
+
+
+def restart_requested_runs(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Stop the runner after its first batch, then restart it to the end."""
+    root = root or fresh_path(spark, "runner")
+    run_requests(spark, tables_dir, root, stop_after_batches=1)
+    return run_requests(spark, tables_dir, root)

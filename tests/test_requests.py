@@ -145,3 +145,16 @@ def test_runs_and_reports(spark, folder):
     assert got == status
     rows = {(r["request_id"], r["key"]): r["value"] for r in RQ.request_reports(spark, d).collect()}
     assert rows == reports
+
+
+def test_restart_matches_one_run_and_never_reruns(spark, tmp_path):
+    d = tables_dir("sf0.01")
+    root = str(tmp_path / "runner")
+    first = {r["request_id"]: r["status"] for r in RQ.run_requests(spark, d, root, stop_after_batches=2).collect()}
+    assert "pending" in first.values()
+    final = sorted(tuple(r) for r in RQ.run_requests(spark, d, root).collect())
+    again = sorted(tuple(r) for r in RQ.run_requests(spark, d, root).collect())
+    want = sorted(tuple(r) for r in RQ.requested_job_runs(spark, d).collect())
+    assert final == want == again
+    m = spark.read.parquet(f"{root}/manifest")
+    assert m.count() == m.select("request_id").distinct().count() == sum(1 for r in want if r[1] == "ran")
