@@ -274,3 +274,11 @@ ALL_REPORTS_SQL = (
     f"UNION ALL SELECT 'mode3', level, n FROM ({LEVEL_TOKEN_COUNTS_SQL}) "
     f"UNION ALL SELECT 'mode4', level, max_len FROM ({MAX_PAYLOAD_LENGTH_SQL})"
 )
+
+STREAM_ERROR_INTERVALS_SQL = f"SELECT interval_label, n FROM ({RANK_ERROR_INTERVALS_SQL})"
+
+STREAM_FILE_PROGRESS_SQL = """WITH d AS (SELECT DISTINCT ON (line_id) * FROM log_lines)
+SELECT file_id, CAST(count(*) AS BIGINT) AS lines, max(byte_offset) AS last_offset, max(shipped_at) AS last_shipped_at
+FROM d GROUP BY file_id"""
+
+STREAM_DEDUPE_SQL = "SELECT DISTINCT ON (line_id) line_id, file_id, byte_offset, line, shipped_at FROM log_lines"
