@@ -36,9 +36,9 @@ def time_token_of(line) -> Column:
     return F.substring_index(trimmed(line), " ", 1)
 
 
-def time_ms_of(line) -> Column:
+def time_ms_of(line, is_trimmed: bool = False) -> Column:
     """Milliseconds after midnight of token 1, NULL unless exactly HH:mm:ss.SSS."""
-    t = time_token_of(line)
+    t = F.substring_index(_col(line), " ", 1) if is_trimmed else time_token_of(line)
     ms = (
         F.substring(t, 1, 2).cast("int") * 3_600_000
         + F.substring(t, 4, 2).cast("int") * 60_000
@@ -48,14 +48,19 @@ def time_ms_of(line) -> Column:
     return F.when(t.rlike(TIME_REGEX), ms)
 
 
-def level_of(line) -> Column:
-    """Token 3 verbatim, NULL when the line has fewer than three tokens."""
-    return F.get(F.split(trimmed(line), " ", 4), 2)
+def level_of(line, is_trimmed: bool = False) -> Column:
+    """Token 3 verbatim, NULL when the line has fewer than three tokens.
 
+    Taken with ``substring_index`` on the UTF-8 bytes: the line has three or
+    more tokens exactly when its first two tokens are not the whole line.
+    """
+    r = _col(line) if is_trimmed else trimmed(line)
+    return F.when(F.substring_index(r, " ", 2) != r, F.substring_index(F.substring_index(r, " ", 3), " ", -1))
 
-def payload_of(line) -> Column:
+
+def payload_of(line, is_trimmed: bool = False) -> Column:
     """The last token (the whole trimmed line when it has no space)."""
-    return F.substring_index(trimmed(line), " ", -1)
+    return F.substring_index(_col(line) if is_trimmed else trimmed(line), " ", -1)
 
 
 def utf16_length(text) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loglens.params import DEFAULT_PATTERN, parse_time_of_day
+from loglens.params import DEFAULT_PATTERN, DEFAULT_PATTERN_MIN_BYTES, parse_time_of_day
 
 
 def _pattern_lit(pattern):
@@ -17,8 +17,17 @@ def _pattern_lit(pattern):
 
 
 def matches(pattern=DEFAULT_PATTERN, col: str = "payload") -> Column:
-    """The payload contains a match (unanchored, case-sensitive, Java syntax)."""
-    return F.col(col).rlike(pattern) if isinstance(pattern, str) else F.col(col).rlike(_pattern_lit(pattern))
+    """The payload contains a match (unanchored, case-sensitive, Java syntax).
+
+    For the default pattern a payload shorter than its shortest match is
+    rejected by a byte-length test before the regex runs.
+    """
+    if not isinstance(pattern, str):
+        return F.col(col).rlike(_pattern_lit(pattern))
+    found = F.col(col).rlike(pattern)
+    if pattern == DEFAULT_PATTERN:
+        return (F.octet_length(F.col(col)) >= F.lit(DEFAULT_PATTERN_MIN_BYTES)) & found
+    return found
 
 
 def is_level(level: str = "ERROR", col: str = "level") -> Column:

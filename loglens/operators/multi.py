@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.clock import interval_label, shifted_start
 from loglens.functions.lines import tokens_of
+from loglens.operators.filters import matches
 from loglens.params import LEVEL_WORDS
 
 UID_TYPE = "struct<id:bigint,pos:int>"
@@ -51,7 +52,7 @@ def tagged_rows(
     string, compiled once, or a column) is tested against the payload.
     """
     if hit is None:
-        hit = F.col("payload").rlike(pattern) if isinstance(pattern, str) else F.col("payload").rlike(pattern)
+        hit = matches(pattern)
     t, lvl = F.col("time_ms"), F.col("level")
     s, e, w = _c(start_ms), _c(end_ms), _c(width_ms)
     uid = F.struct(F.col(key).cast("long").alias("id"), F.lit(0).alias("pos"))

@@ -16,9 +16,16 @@ from loglens.params import LEVEL_WORDS
 
 
 def with_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``time_ms``, ``level`` and ``payload``; other columns are kept."""
-    line = F.col(line_col)
-    return df.withColumns({"time_ms": time_ms_of(line), "level": level_of(line), "payload": payload_of(line)})
+    """Add ``time_ms``, ``level`` and ``payload``; other columns are kept.
+
+    The trimmed line is projected once and the fields are cut from it.
+    """
+    r = F.col("_trimmed")
+    out = df.withColumn("_trimmed", trimmed(F.col(line_col)))
+    out = out.withColumns(
+        {"time_ms": time_ms_of(r, True), "level": level_of(r, True), "payload": payload_of(r, True)}
+    )
+    return out.drop("_trimmed")
 
 
 def parse_logs(df: DataFrame, line_col: str = "line") -> DataFrame:

@@ -9,6 +9,9 @@ from dataclasses import dataclass
 # [a-c][e-g][0-3] or [A-Z][5-9][f-w].  Java regular-expression syntax.
 DEFAULT_PATTERN = "([a-c][e-g][0-3]|[A-Z][5-9][f-w]){5,15}"
 
+# Shortest match of the default pattern: five units of three ASCII characters.
+DEFAULT_PATTERN_MIN_BYTES = 15
+
 # The words mode 3 counts wherever they stand as a token (case-sensitive).
 LEVEL_WORDS = ("WARN", "DEBUG", "INFO", "ERROR")
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.lines import TIME_REGEX
 from loglens.params import CODE_DEFAULTS
+from loglens.operators.filters import matches
 from loglens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -125,7 +126,7 @@ def config_sweep_level_distribution(spark: SparkSession, tables_dir: str) -> Dat
     t = F.col("time_ms")
     aggs = [
         F.count_distinct(
-            F.when((t > F.lit(c["start_ms"])) & (t < F.lit(c["end_ms"])) & F.col("payload").rlike(c["pattern"]), F.col("line_id"))
+            F.when((t > F.lit(c["start_ms"])) & (t < F.lit(c["end_ms"])) & matches(c["pattern"]), F.col("line_id"))
         ).alias(f"c{c['config_id']}")
         for c in sets
     ]

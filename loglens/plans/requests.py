@@ -25,6 +25,7 @@ from loglens.operators.parse import with_fields
 from loglens.plans.configs import resolve_configs
 from loglens.params import CODE_DEFAULTS
 from loglens.session import fresh_path
+from loglens.operators.filters import matches
 from loglens.sources.tables import read_table
 
 MODES = ("1", "2", "3", "4")
@@ -134,7 +135,7 @@ def request_report_rows(statuses: DataFrame, files: DataFrame, lines: DataFrame,
         pairs = pairs.withColumn("pattern_no", F.lit(1))
     logs = with_fields(lines.select("line_id", "file_id", "line"))
     logs = logs.join(pairs.select("file_id").distinct(), "file_id", "left_semi")
-    logs = logs.withColumn("hits", F.array(*[F.col("payload").rlike(p) for p in patterns]) if patterns else F.array())
+    logs = logs.withColumn("hits", F.array(*[matches(p) for p in patterns]) if patterns else F.array())
     joined = logs.join(pairs, "file_id")
     want = tuple(F.col("mode") == m for m in MODES)
     rows = tagged_rows(
