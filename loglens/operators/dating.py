@@ -15,17 +15,22 @@ from loglens.operators.ordered import DEFAULT_CHUNK_BYTES, rollover_days
 
 
 def dated_lines(
-    logs: DataFrame, files: DataFrame, extra=(), chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str = "line_id"
+    logs: DataFrame,
+    files: DataFrame,
+    extra=(),
+    chunk_bytes: int = DEFAULT_CHUNK_BYTES,
+    key: str = "line_id",
+    file_cols=(),
 ) -> DataFrame:
     """Distinct timed lines of dated files with ``event_ts``.
 
     ``logs`` has ``time_ms`` (see ``with_fields``); ``extra`` columns are
-    carried along.  The file catalogue is joined to the per-chunk rows of the
+    carried along, and ``file_cols`` of the catalogue.  The file catalogue is joined to the per-chunk rows of the
     scan, never to the lines, so a hot file cannot skew the join.
     """
     timed = logs.where(F.col("time_ms").isNotNull()).select(key, "file_id", "byte_offset", "time_ms", *extra)
     scanned = rollover_days(timed, chunk_bytes, key)
-    dates = files.where(F.col("log_date").isNotNull()).select("file_id", "log_date")
+    dates = files.where(F.col("log_date").isNotNull()).select("file_id", "log_date", *file_cols)
     out = scanned.join(dates, "file_id")
     ts = F.timestamp_add(
         "MILLISECOND", F.col("k").cast("long") * 86_400_000 + F.col("time_ms"), F.col("log_date").cast("timestamp_ntz")

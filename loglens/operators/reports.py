@@ -225,3 +225,32 @@ def pattern_matches(logs: DataFrame, pattern: str = DEFAULT_PATTERN, key: str =
     return rows.select(key, F.explode(matches_with_start("payload", pattern)).alias("m")).select(
         key, "m.match_no", "m.match", "m.start"
     )
+
+
+def fail_on_malformed(logs: DataFrame, mode: int, params: ReportParams = SHIPPED) -> DataFrame:
+    """Raise in a task on a line report ``mode`` cannot read, the way the
+    original jobs failed: mode 1 on any line without a valid time or three
+    tokens; mode 2 on a blank line, or on a matching ERROR line with a bad
+    time or a matching line with fewer than three tokens; mode 4 on a blank
+    line or a matching line with fewer than three tokens.  Mode 3 reads every
+    line.  The check sits in a filter that carries its own condition, so
+    column pruning cannot drop it.
+    """
+    from loglens.functions.lines import trimmed
+
+    blank = trimmed(F.col("line")) == ""
+    spaces_only = blank & (F.length("line") > 0)
+    hit = matches(params.pattern)
+    short = F.col("level").isNull()
+    if mode == 1:
+        bad = F.col("time_ms").isNull() | short
+    elif mode == 2:
+        bad = spaces_only | (hit & short) | (hit & is_level("ERROR") & F.col("time_ms").isNull())
+    elif mode == 4:
+        bad = spaces_only | (hit & short)
+    elif mode == 3:
+        return logs
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    msg = F.concat(F.lit(f"mode {mode} cannot read line: "), F.col("line"))
+    return logs.where(F.when(bad, F.raise_error(msg)).otherwise(F.lit(True)))

@@ -113,23 +113,30 @@ def valid_parameter_sets(resolved: DataFrame) -> list:
 def config_sweep_level_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mode 1 once per valid parameter set, in one pass over the lines.
 
-    One conditional distinct count per set over the timed lines, grouped by
-    level, then unpivoted to (config_id, level, n); every level present
-    appears for every set, 0 included.
+    Each timed line emits the ids of the sets it counts for, plus one marker
+    row (id 0) that records its level; one distinct-count aggregation over
+    (level, set) follows, in which marker rows collapse to one per level and
+    partition.  Levels seen are then paired with every set so levels without
+    a counted line get 0.
     """
     from loglens.plans.lines import fields
 
     sets = valid_parameter_sets(resolve_configs(read_table(spark, tables_dir, "analysis_configs")))
-    logs = fields(spark, tables_dir).where(F.col("time_ms").isNotNull() & F.col("level").isNotNull())
     if not sets:
         return spark.createDataFrame([], "config_id bigint, level string, n bigint")
+    logs = fields(spark, tables_dir).where(F.col("time_ms").isNotNull() & F.col("level").isNotNull())
     t = F.col("time_ms")
-    aggs = [
-        F.count_distinct(
-            F.when((t > F.lit(c["start_ms"])) & (t < F.lit(c["end_ms"])) & matches(c["pattern"]), F.col("line_id"))
-        ).alias(f"c{c['config_id']}")
+    ids = [
+        F.when((t > F.lit(c["start_ms"])) & (t < F.lit(c["end_ms"])) & matches(c["pattern"]), F.lit(int(c["config_id"])))
         for c in sets
     ]
-    wide = logs.groupBy("level").agg(*aggs)
-    long = wide.unpivot(["level"], [f"c{c['config_id']}" for c in sets], "cfg", "n")
-    return long.select(F.expr("substring(cfg, 2)").cast("long").alias("config_id"), "level", F.col("n").cast("long").alias("n"))
+    tagged = F.concat(F.array(F.lit(0).cast("long")), F.array_compact(F.array(*[i.cast("long") for i in ids])))
+    rows = logs.select("line_id", "level", F.explode(tagged).alias("config_id"))
+    agg = rows.groupBy("level", "config_id").agg(
+        F.count_distinct(F.when(F.col("config_id") != 0, F.col("line_id"))).alias("n")
+    )
+    all_ids = F.array(*[F.lit(int(c["config_id"])).cast("long") for c in sets])
+    levels = agg.where(F.col("config_id") == 0).select("level", F.explode(all_ids).alias("config_id"))
+    counts = agg.where(F.col("config_id") != 0)
+    out = levels.join(counts, ["level", "config_id"], "left")
+    return out.select("config_id", "level", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))

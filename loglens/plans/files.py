@@ -133,3 +133,40 @@ def dated_error_intervals(
     rows = dated.where(is_level("ERROR") & F.col("hit"))
     start = interval_floor("event_ts", "time_ms", params.start_ms, params.width_ms)
     return rows.groupBy(start.alias("interval_start")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def level_distribution_per_role(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per level for each host role; hosts without a role form their own group."""
+    per_file = level_lines_per_file(fields(spark, tables_dir))
+    files = _files(spark, tables_dir).select("file_id", "host_id")
+    hosts = read_table(spark, tables_dir, "hosts").select("host_id", "role")
+    joined = per_file.join(files, "file_id").join(hosts, "host_id")
+    return joined.groupBy("role", "level").agg(F.sum("n").cast("long").alias("n"))
+
+
+def lines_after_decommission(spark: SparkSession, tables_dir: str, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Per decommissioned host: its dated lines, those written after it was
+    decommissioned, and the time of its last line."""
+    hosts = read_table(spark, tables_dir, "hosts").select("host_id", "decommissioned_at")
+    files = _files(spark, tables_dir).join(hosts.where(F.col("decommissioned_at").isNotNull()), "host_id")
+    logs = fields(spark, tables_dir)
+    dated = dated_lines(logs, files, (), chunk_bytes, file_cols=("host_id", "decommissioned_at"))
+    return dated.groupBy("host_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("event_ts") > F.col("decommissioned_at")).alias("after"),
+        F.max("event_ts").alias("last_event_ts"),
+    )
+
+
+def dated_level_distribution(
+    spark: SparkSession, tables_dir: str, params: ReportParams = SHIPPED, chunk_bytes: int = DEFAULT_CHUNK_BYTES
+) -> DataFrame:
+    """Mode 1 per calendar day of the dated lines: per day and level present,
+    lines matching inside the window (0 included)."""
+    dated = _dated(spark, tables_dir, ("level", "hit"), chunk_bytes, params.pattern)
+    hit = in_window(params.start_ms, params.end_ms) & F.col("hit")
+    return (
+        dated.where(F.col("level").isNotNull())
+        .groupBy(F.to_date("event_ts").alias("day"), "level")
+        .agg(F.count_if(hit).alias("n"))
+    )

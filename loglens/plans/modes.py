@@ -47,9 +47,23 @@ def write_mode_report(df: DataFrame, mode: int, path: str, num_files: int = 1) -
     write_report(df, path, SEPARATORS[mode], num_files, order_by=order)
 
 
-def run_mode(spark: SparkSession, tables_dir: str, mode: int, params: ReportParams = SHIPPED, out: str | None = None) -> DataFrame:
+def run_mode(
+    spark: SparkSession,
+    tables_dir: str,
+    mode: int,
+    params: ReportParams = SHIPPED,
+    out: str | None = None,
+    on_malformed: str = "drop",
+) -> DataFrame:
+    """Run report ``mode``; ``on_malformed="fail"`` stops the job on a line
+    the report cannot read instead of skipping it."""
+    if on_malformed not in ("drop", "fail"):
+        raise ValueError("on_malformed must be 'drop' or 'fail'")
+    logs = fields(spark, tables_dir)
+    if on_malformed == "fail":
+        logs = R.fail_on_malformed(logs, mode, params)
     path = out or fresh_path(spark, f"mode{mode}")
-    write_mode_report(mode_report(fields(spark, tables_dir), mode, params), mode, path, params.num_files)
+    write_mode_report(mode_report(logs, mode, params), mode, path, params.num_files)
     return read_report(spark, path, SCHEMAS[mode], SEPARATORS[mode])
 
 

@@ -282,3 +282,24 @@ SELECT file_id, CAST(count(*) AS BIGINT) AS lines, max(byte_offset) AS last_offs
 FROM d GROUP BY file_id"""
 
 STREAM_DEDUPE_SQL = "SELECT DISTINCT ON (line_id) line_id, file_id, byte_offset, line, shipped_at FROM log_lines"
+
+LEVEL_PER_ROLE_SQL = (
+    PARSED_LINES_SQL
+    + """SELECT h.role, p.level, CAST(count(*) AS BIGINT) AS n FROM p JOIN log_files f USING (file_id)
+JOIN hosts h ON h.host_id = f.host_id WHERE p.level IS NOT NULL GROUP BY h.role, p.level"""
+)
+
+LINES_AFTER_DECOMMISSION_SQL = (
+    DATED_LINES_SQL
+    + """SELECT h.host_id, CAST(count(*) AS BIGINT) AS lines,
+  CAST(count(*) FILTER (WHERE dl.event_ts > h.decommissioned_at) AS BIGINT) AS after, max(dl.event_ts) AS last_event_ts
+FROM dl JOIN log_files f USING (file_id) JOIN hosts h ON h.host_id = f.host_id
+WHERE h.decommissioned_at IS NOT NULL GROUP BY h.host_id"""
+)
+
+DATED_LEVEL_DISTRIBUTION_SQL = (
+    DATED_LINES_SQL
+    + f"""SELECT CAST(event_ts AS DATE) AS day, level,
+  CAST(count(*) FILTER (WHERE hit AND time_ms > {S_MS} AND time_ms < {E_MS}) AS BIGINT) AS n
+FROM dl WHERE level IS NOT NULL GROUP BY 1, 2"""
+)

@@ -20,6 +20,9 @@ CASES = [
     (FJ.late_shipped_lines, S.LATE_SHIPPED_SQL),
     (FJ.dated_level_counts_per_day, S.DATED_LEVEL_COUNTS_SQL),
     (FJ.dated_error_intervals, S.DATED_ERROR_INTERVALS_SQL),
+    (FJ.level_distribution_per_role, S.LEVEL_PER_ROLE_SQL),
+    (FJ.lines_after_decommission, S.LINES_AFTER_DECOMMISSION_SQL),
+    (FJ.dated_level_distribution, S.DATED_LEVEL_DISTRIBUTION_SQL),
 ]
 
 

@@ -158,3 +158,19 @@ def test_restart_matches_one_run_and_never_reruns(spark, tmp_path):
     assert final == want == again
     m = spark.read.parquet(f"{root}/manifest")
     assert m.count() == m.select("request_id").distinct().count() == sum(1 for r in want if r[1] == "ran")
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_config_sweep_matches_brute_force(spark, folder):
+    d = tables_dir(folder)
+    con = duck(d)
+    cfg = [c for c in brute_configs(con).values() if c[6]]
+    lines = [parse(l) for (l,) in con.execute("SELECT DISTINCT ON (line_id) line FROM log_lines").fetchall()]
+    timed = [(t, lvl, pay) for _toks, t, lvl, pay in lines if t is not None and lvl is not None]
+    want = {}
+    for cid, pat, _i, s, e, _r, _v in cfg:
+        rx = re.compile(pat)
+        for t, lvl, pay in timed:
+            want[(cid, lvl)] = want.get((cid, lvl), 0) + (1 if s < t < e and rx.search(pay) else 0)
+    got = {(r["config_id"], r["level"]): r["n"] for r in C.config_sweep_level_distribution(spark, d).collect()}
+    assert got == want
