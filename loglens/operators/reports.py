@@ -29,7 +29,7 @@ from loglens.functions.clock import aligned_start, interval_label, shifted_start
 from loglens.functions.lines import tokens_of, utf16_length
 from loglens.functions.matching import longest_match_length
 from loglens.operators.filters import in_window, is_level, matches
-from loglens.params import DEFAULT_PATTERN, LEVEL_WORDS, SHIPPED, STANDARD_LEVELS, ReportParams, parse_time_of_day
+from loglens.params import DEFAULT_PATTERN, LEVEL_WORDS, SHIPPED, STANDARD_LEVELS, ReportParams
 
 
 def count_lines(key: str | None, cond: Column | None = None) -> Column:

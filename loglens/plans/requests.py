@@ -76,8 +76,9 @@ def request_statuses(requests: DataFrame, configs: DataFrame, files: DataFrame,
     """``request_id, status, files, lines_in`` plus the resolved parameters."""
     req = resolved_requests(requests, configs)
     m = matched_files(requests.select("request_id", "input_path"), files)
+    wanted = lines.join(m.select("file_id").distinct(), "file_id", "left_semi")
     per_req = (
-        m.join(lines_per_file(lines), "file_id", "left")
+        m.join(lines_per_file(wanted), "file_id", "left")
         .groupBy("request_id")
         .agg(F.count("file_id").alias("files"), F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines_in"))
     )

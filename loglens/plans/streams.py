@@ -7,7 +7,6 @@ folder and returns the sink's contents once the available input is consumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglens.params import SHIPPED
 from loglens.session import fresh_path
