@@ -104,17 +104,31 @@ def all_reports(logs: DataFrame, params: ReportParams = SHIPPED, key: str = "lin
     return aggregate_tagged(rows)
 
 
+def write_reports_by_mode(combined: DataFrame, root: str) -> None:
+    """One folder per mode, ``<root>/<tab|comma>/report=modeN``, from two writes:
+    tab-separated for modes 1 and 4, comma-separated for 2 and 3.  Rows are in
+    key byte order, mode 3's by key length first."""
+    for sep, name, modes in (("\t", "tab", ("mode1", "mode4")), (",", "comma", ("mode2", "mode3"))):
+        part = combined.where(F.col("report").isin(*modes)).select("report", "key", "value")
+        by_len = F.when(F.col("report") == "mode3", F.octet_length("key")).otherwise(F.lit(0))
+        (
+            part.coalesce(1)
+            .sortWithinPartitions("report", by_len, "key")
+            .write.mode("errorifexists")
+            .option("sep", sep)
+            .partitionBy("report")
+            .csv(f"{root}/{name}")
+        )
+
+
 def all_reports_one_scan(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """All four reports from one read of the lines, one report folder per mode.
 
     The combined result is a few rows per report; it is checkpointed to the
-    shared folder so the four writes reuse it instead of rescanning.
+    shared folder so the report writes reuse it instead of rescanning.
     """
     combined = all_reports(fields(spark, tables_dir)).checkpoint(eager=True)
-    root = out or fresh_path(spark, "reports")
-    for mode in (1, 2, 3, 4):
-        part = combined.where(F.col("report") == f"mode{mode}").select("key", "value")
-        write_mode_report(part, mode, f"{root}/mode{mode}")
+    write_reports_by_mode(combined, out or fresh_path(spark, "reports"))
     return combined
 
 

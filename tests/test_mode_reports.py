@@ -68,3 +68,16 @@ def test_several_output_files_keep_key_order(spark):
     assert len(parts) == 3
     keys = [ln.split(",")[0] for ln in _text(out).splitlines()]
     assert keys == sorted(keys)
+
+
+def test_one_scan_writes_a_folder_per_mode(spark, tmp_path):
+    d = tables_dir("sf0.001")
+    root = str(tmp_path / "all")
+    M.all_reports_one_scan(spark, d, root)
+    m3 = _text(os.path.join(root, "comma", "report=mode3"))
+    assert [ln.split(",")[0] for ln in m3.splitlines()] == ["INFO", "WARN", "DEBUG", "ERROR"]
+    m1 = _text(os.path.join(root, "tab", "report=mode1")).splitlines()
+    assert all("\t" in ln for ln in m1)
+    assert [ln.split("\t")[0] for ln in m1] == sorted((ln.split("\t")[0] for ln in m1), key=lambda k: k.encode())
+    assert os.path.isdir(os.path.join(root, "comma", "report=mode2"))
+    assert os.path.isdir(os.path.join(root, "tab", "report=mode4"))
