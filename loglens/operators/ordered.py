@@ -93,3 +93,45 @@ def file_gaps(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str
         (F.sum("missing") + F.coalesce(F.sum("edge_diff"), F.lit(0))).cast("long").alias("missing_bytes"),
         F.min("first_offset").alias("first_offset"),
     )
+
+
+def runs_in_file_order(lines: DataFrame, flag: str, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str = "line_id") -> DataFrame:
+    """Maximal runs of consecutive lines (in file byte order) whose ``flag`` is true.
+
+    Returns ``file_id, start_offset, end_offset, lines``.  Runs are found
+    inside each chunk; only runs touching a chunk's first or last line (at
+    most two per chunk) are stitched across chunks, in a small window per file.
+    """
+    c = chunked(lines.select(key, "file_id", "byte_offset", flag), chunk_bytes, key)
+    w = Window.partitionBy("file_id", "chunk").orderBy("byte_offset", key)
+    whole = Window.partitionBy("file_id", "chunk")
+    prev = F.lag(flag).over(w)
+    c = c.withColumn("starts", F.col(flag) & (prev.isNull() | ~prev))
+    c = c.withColumn("run_no", F.sum(F.col("starts").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    c = c.withColumn("rn", F.row_number().over(w)).withColumn("n_in_chunk", F.count(F.lit(1)).over(whole))
+    order = F.struct("byte_offset", key)
+    local = (
+        c.where(F.col(flag))
+        .groupBy("file_id", "chunk", "run_no")
+        .agg(
+            F.min(order)["byte_offset"].alias("start_offset"),
+            F.max(order)["byte_offset"].alias("end_offset"),
+            F.count(F.lit(1)).alias("lines"),
+            F.max((F.col("rn") == 1).cast("int")).alias("at_begin"),
+            F.max((F.col("rn") == F.col("n_in_chunk")).cast("int")).alias("at_end"),
+        )
+    )
+    chunks = c.select("file_id", "chunk").distinct()
+    chunks = chunks.withColumn("prev_chunk", F.lag("chunk").over(Window.partitionBy("file_id").orderBy("chunk")))
+    edge = local.where((F.col("at_begin") == 1) | (F.col("at_end") == 1)).join(chunks, ["file_id", "chunk"])
+    we = Window.partitionBy("file_id").orderBy("chunk", "run_no")
+    p = F.lag(F.struct("chunk", "at_end")).over(we)
+    joins_prev = (F.col("at_begin") == 1) & p.isNotNull() & (p["at_end"] == 1) & (p["chunk"] == F.col("prev_chunk"))
+    edge = edge.withColumn("new", F.when(joins_prev, 0).otherwise(1))
+    edge = edge.withColumn("group", F.sum("new").over(we.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    stitched = edge.groupBy("file_id", "group").agg(
+        F.min("start_offset").alias("start_offset"), F.max("end_offset").alias("end_offset"), F.sum("lines").alias("lines")
+    )
+    inner = local.where((F.col("at_begin") == 0) & (F.col("at_end") == 0))
+    cols = ["file_id", "start_offset", "end_offset", "lines"]
+    return inner.select(*cols).unionByName(stitched.select(*cols)).withColumn("lines", F.col("lines").cast("long"))

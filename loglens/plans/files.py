@@ -170,3 +170,15 @@ def dated_level_distribution(
         .groupBy(F.to_date("event_ts").alias("day"), "level")
         .agg(F.count_if(hit).alias("n"))
     )
+
+
+def error_bursts_per_file(
+    spark: SparkSession, tables_dir: str, min_lines: int = 2, chunk_bytes: int = DEFAULT_CHUNK_BYTES
+) -> DataFrame:
+    """Runs of at least ``min_lines`` consecutive ERROR lines in a file's byte
+    order: where a file's errors come in bursts rather than alone."""
+    from loglens.operators.ordered import runs_in_file_order
+
+    logs = fields(spark, tables_dir).withColumn("is_error", F.coalesce(is_level("ERROR"), F.lit(False)))
+    runs = runs_in_file_order(logs.select("line_id", "file_id", "byte_offset", "is_error"), "is_error", chunk_bytes)
+    return runs.where(F.col("lines") >= min_lines)

@@ -303,3 +303,12 @@ DATED_LEVEL_DISTRIBUTION_SQL = (
   CAST(count(*) FILTER (WHERE hit AND time_ms > {S_MS} AND time_ms < {E_MS}) AS BIGINT) AS n
 FROM dl WHERE level IS NOT NULL GROUP BY 1, 2"""
 )
+
+ERROR_BURSTS_SQL = (
+    PARSED_LINES_SQL
+    + """, o AS (SELECT file_id, byte_offset, coalesce(level = 'ERROR', false) AS e,
+  sum(CASE WHEN coalesce(level = 'ERROR', false) THEN 0 ELSE 1 END)
+    OVER (PARTITION BY file_id ORDER BY byte_offset, line_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS grp FROM p)
+SELECT file_id, min(byte_offset) AS start_offset, max(byte_offset) AS end_offset, CAST(count(*) AS BIGINT) AS lines
+FROM o WHERE e GROUP BY file_id, grp HAVING count(*) >= 2"""
+)

@@ -23,6 +23,7 @@ CASES = [
     (FJ.level_distribution_per_role, S.LEVEL_PER_ROLE_SQL),
     (FJ.lines_after_decommission, S.LINES_AFTER_DECOMMISSION_SQL),
     (FJ.dated_level_distribution, S.DATED_LEVEL_DISTRIBUTION_SQL),
+    (FJ.error_bursts_per_file, S.ERROR_BURSTS_SQL),
 ]
 
 
@@ -37,9 +38,23 @@ def test_job_matches_sql(spark, folder, job, sql):
 
 
 @pytest.mark.parametrize(
-    "job", [FJ.midnight_rollover_dates, FJ.shipped_line_gaps, FJ.dated_level_counts_per_day], ids=lambda j: j.__name__
+    "job",
+    [FJ.midnight_rollover_dates, FJ.shipped_line_gaps, FJ.dated_level_counts_per_day, FJ.error_bursts_per_file],
+    ids=lambda j: j.__name__,
 )
 def test_small_chunks_give_same_result(spark, job):
     """Cutting files into many tiny chunks must not change the file-order scans."""
     d = tables_dir("sf0.001")
     assert rows_of_spark(job(spark, d, chunk_bytes=4096)) == rows_of_spark(job(spark, d))
+
+
+@pytest.mark.parametrize("chunk", [64, 200, 1 << 30])
+def test_runs_stitch_across_chunks(spark, chunk):
+    from loglens.operators.ordered import runs_in_file_order
+
+    flags = [1, 1, 0, 1, 1, 1, 1, 1, 0, 0, 1, 1, 1, 0, 1]
+    rows = [(i, 7, i * 50, bool(f)) for i, f in enumerate(flags)]
+    rows.append((3, 7, 150, True))  # a redelivered copy
+    df = spark.createDataFrame(rows, "line_id long, file_id long, byte_offset long, e boolean")
+    got = sorted((r["start_offset"], r["end_offset"], r["lines"]) for r in runs_in_file_order(df, "e", chunk).collect())
+    assert got == [(0, 50, 2), (150, 350, 5), (500, 600, 3), (700, 700, 1)]
