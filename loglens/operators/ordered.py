@@ -135,3 +135,8 @@ def runs_in_file_order(lines: DataFrame, flag: str, chunk_bytes: int = DEFAULT_C
     inner = local.where((F.col("at_begin") == 0) & (F.col("at_end") == 0))
     cols = ["file_id", "start_offset", "end_offset", "lines"]
     return inner.select(*cols).unionByName(stitched.select(*cols)).withColumn("lines", F.col("lines").cast("long"))
+
+
+def files_to_reship(gaps: DataFrame) -> DataFrame:
+    """Files of a :func:`file_gaps` result whose received lines do not join up."""
+    return gaps.where(F.col("gaps") > 0)

@@ -98,7 +98,9 @@ def warn_replaced(resolved: DataFrame) -> None:
 
 
 def resolve_analysis_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resolved parameter sets; a warning is logged for each defaulted value."""
     resolved = resolve_configs(read_table(spark, tables_dir, "analysis_configs"))
+    warn_replaced(resolved)
     return resolved.select("config_id", "pattern", "interval_minutes", "start_ms", "end_ms", "num_reducers", "valid")
 
 

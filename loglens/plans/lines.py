@@ -161,5 +161,11 @@ def structured_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return structure_lines(log_lines(spark, tables_dir))
 
 
-def dedupe_redelivered_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_copies(log_lines(spark, tables_dir).select("line_id", "file_id", "byte_offset", "line", "shipped_at"))
+def dedupe_redelivered_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the deduplicated line table (with ``copies``) and return it as written."""
+    from loglens.session import fresh_path
+
+    path = out or fresh_path(spark, "lines")
+    table = with_copies(log_lines(spark, tables_dir).select("line_id", "file_id", "byte_offset", "line", "shipped_at"))
+    table.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from loglens.operators.multi import aggregate_tagged, tagged_rows
 from loglens.operators.parse import with_fields
-from loglens.plans.configs import resolve_configs
+from loglens.plans.configs import resolve_configs, warn_replaced
 from loglens.params import CODE_DEFAULTS
 from loglens.session import fresh_path
 from loglens.operators.filters import matches
@@ -156,6 +156,15 @@ def _tables(spark, tables_dir):
     return tuple(read_table(spark, tables_dir, n) for n in ("job_requests", "analysis_configs", "log_files", "log_lines"))
 
 
+def write_request_folders(statuses: DataFrame, root: str) -> None:
+    """Where each ran request's report lives: its requested ``output_path``
+    next to the folder written for it below ``root``."""
+    ran = statuses.where(F.col("status") == "ran")
+    ran.select(
+        "request_id", "output_path", F.concat(F.lit(f"{root}/request_id="), F.col("request_id").cast("string")).alias("folder")
+    ).write.mode("append").parquet(f"{root}/_folders")
+
+
 def write_request_reports(rows: DataFrame, root: str) -> None:
     """One folder per request below ``root``: ``request_id=<id>``, headerless,
     tab-separated for modes 1 and 4 and comma-separated for 2 and 3."""
@@ -169,9 +178,11 @@ def write_request_reports(rows: DataFrame, root: str) -> None:
 def requested_job_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Run every request; returns one status row per request."""
     requests, configs, files, lines = _tables(spark, tables_dir)
+    warn_replaced(resolve_configs(configs))
     statuses = request_statuses(requests, configs, files, lines).checkpoint(eager=True)
     root = out or fresh_path(spark, "requests")
     write_request_reports(request_report_rows(statuses, files, lines, requests), f"{root}/reports")
+    write_request_folders(statuses, f"{root}/reports")
     return statuses.select("request_id", "status", "files", "lines_in")
 
 
@@ -215,6 +226,7 @@ def run_requests(spark: SparkSession, tables_dir: str, root: str, stop_after_bat
         batch = todo.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
         attempt = uuid.uuid4().hex
         write_request_reports(request_report_rows(batch, files, lines, requests), f"{root}/reports/attempt={attempt}")
+        write_request_folders(batch, f"{root}/reports/attempt={attempt}")
         batch.select("request_id", "status", "files", "lines_in", F.lit(attempt).alias("attempt")).write.mode(
             "append"
         ).parquet(f"{root}/manifest")

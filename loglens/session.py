@@ -9,8 +9,13 @@ from pyspark.sql import SparkSession
 
 # Settings the operators are designed for: adaptive execution re-plans joins
 # from measured sizes, coalesces small shuffle partitions and splits skewed
-# ones; session time zone UTC keeps timestamp arithmetic free of zone shifts.
+# ones; session time zone UTC keeps timestamp arithmetic free of zone shifts;
+# streaming state (every line id seen, for deduplication) lives in RocksDB on
+# local disk instead of the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
