@@ -8,7 +8,7 @@ not count collapse to one row per group and partition before any exchange.
 Maximums are unaffected by copies and need no distinct step.  With
 ``key=None`` every row is taken as a distinct line.
 
-The coded reports keep the analyser's own behaviour:
+The four mode reports behave as follows:
 
 * mode 1, :func:`level_distribution` - every level present appears, 0 included;
 * mode 2, :func:`errors_per_interval` - shifted intervals, no end time;
@@ -88,7 +88,8 @@ def max_payload_length(logs: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataF
 
 
 def max_payload_length_utf16(logs: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """Mode 4 measured as the analyser's JVM strings count: UTF-16 units."""
+    """Mode 4 measured in UTF-16 code units, as JVM string lengths count
+    (a character outside the Basic Multilingual Plane counts 2)."""
     rows = logs.where(F.col("level").isNotNull() & matches(pattern))
     return rows.groupBy("level").agg(F.max(utf16_length("payload")).alias("max_len_utf16"))
 
@@ -228,8 +229,8 @@ def pattern_matches(logs: DataFrame, pattern: str = DEFAULT_PATTERN, key: str =
 
 
 def fail_on_malformed(logs: DataFrame, mode: int, params: ReportParams = SHIPPED) -> DataFrame:
-    """Raise in a task on a line report ``mode`` cannot read, the way the
-    original jobs failed: mode 1 on any line without a valid time or three
+    """Strict mode: raise in a task on a line report ``mode`` cannot read;
+    mode 1 on any line without a valid time or three
     tokens; mode 2 on a blank line, or on a matching ERROR line with a bad
     time or a matching line with fewer than three tokens; mode 4 on a blank
     line or a matching line with fewer than three tokens.  Mode 3 reads every

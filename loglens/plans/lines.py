@@ -90,7 +90,7 @@ def max_payload_length(spark: SparkSession, tables_dir: str, pattern: str = SHIP
     return R.max_payload_length(fields(spark, tables_dir), pattern)
 
 
-def reference_length_by_level(spark: SparkSession, tables_dir: str, pattern: str = SHIPPED.pattern) -> DataFrame:
+def utf16_length_by_level(spark: SparkSession, tables_dir: str, pattern: str = SHIPPED.pattern) -> DataFrame:
     return R.max_payload_length_utf16(fields(spark, tables_dir), pattern)
 
 

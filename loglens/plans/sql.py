@@ -179,7 +179,7 @@ DEDUPE_SQL = """SELECT line_id, any_value(file_id) AS file_id, any_value(byte_of
   any_value(line) AS line, any_value(shipped_at) AS shipped_at, CAST(count(*) AS BIGINT) AS copies
 FROM log_lines GROUP BY line_id"""
 
-REFERENCE_LENGTH_SQL = (
+UTF16_LENGTH_BY_LEVEL_SQL = (
     PARSED_LINES_SQL
     + """SELECT level, CAST(max(length(payload) + length(regexp_replace(payload, '[^\\x{10000}-\\x{10FFFF}]', '', 'g'))) AS BIGINT) AS max_len_utf16
 FROM p WHERE hit AND level IS NOT NULL GROUP BY level"""

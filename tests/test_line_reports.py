@@ -20,7 +20,7 @@ CASES = [
     (L.error_intervals_in_window, S.ERROR_INTERVALS_IN_WINDOW_SQL),
     (L.level_token_counts, S.LEVEL_TOKEN_COUNTS_SQL),
     (L.max_payload_length, S.MAX_PAYLOAD_LENGTH_SQL),
-    (L.reference_length_by_level, S.REFERENCE_LENGTH_SQL),
+    (L.utf16_length_by_level, S.UTF16_LENGTH_BY_LEVEL_SQL),
     (L.level_distribution_by_interval, S.LEVEL_DISTRIBUTION_BY_INTERVAL_SQL),
     (L.rank_error_intervals, S.RANK_ERROR_INTERVALS_SQL),
     (L.top_k_error_intervals, S.TOP_K_ERROR_INTERVALS_SQL),
