@@ -17,7 +17,7 @@ from loglens.operators.parse import distinct_lines, malformed_reason, structure_
 from loglens.params import SHIPPED, ReportParams
 from loglens.plans.lines import fields, log_lines
 from loglens.session import fresh_path
-from loglens.sources.reports import read_report, sort_key_by_length, write_report
+from loglens.sources.reports import csv_options, read_report, sort_key_by_length, write_report
 
 SEPARATORS = {1: "\t", 2: ",", 3: ",", 4: "\t"}
 SCHEMAS = {
@@ -115,7 +115,7 @@ def write_reports_by_mode(combined: DataFrame, root: str) -> None:
             part.coalesce(1)
             .sortWithinPartitions("report", by_len, "key")
             .write.mode("errorifexists")
-            .option("sep", sep)
+            .options(**csv_options(sep))
             .partitionBy("report")
             .csv(f"{root}/{name}")
         )

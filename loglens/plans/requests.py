@@ -26,6 +26,7 @@ from loglens.plans.configs import resolve_configs, warn_replaced
 from loglens.params import CODE_DEFAULTS
 from loglens.session import fresh_path
 from loglens.operators.filters import matches
+from loglens.sources.reports import csv_options
 from loglens.sources.tables import read_table
 
 MODES = ("1", "2", "3", "4")
@@ -170,8 +171,8 @@ def write_request_reports(rows: DataFrame, root: str) -> None:
     tab-separated for modes 1 and 4 and comma-separated for 2 and 3."""
     for seps, modes in (("\t", ("mode1", "mode4")), (",", ("mode2", "mode3"))):
         part = rows.where(F.col("report").isin(*modes)).select("request_id", "key", "value")
-        part.repartition("request_id").sortWithinPartitions("request_id", "key").write.mode("append").option(
-            "sep", seps
+        part.repartition("request_id").sortWithinPartitions("request_id", "key").write.mode("append").options(
+            **csv_options(seps)
         ).partitionBy("request_id").csv(root)
 
 

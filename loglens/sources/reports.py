@@ -22,19 +22,30 @@ def write_report(df: DataFrame, path: str, sep: str = ",", num_files: int = 1, o
         out = df.coalesce(1).sortWithinPartitions(*keys)
     else:
         out = df.repartitionByRange(num_files, *keys).sortWithinPartitions(*keys)
-    (
-        out.write.mode("errorifexists")
-        .option("sep", sep)
-        .option("header", "false")
-        .option("quoteAll", "false")
-        .option("escapeQuotes", "true")
-        .csv(path)
-    )
+    out.write.mode("errorifexists").options(**csv_options(sep)).csv(path)
+
+
+def csv_options(sep: str) -> dict:
+    """Headerless, RFC 4180 quoting (a quote inside a quoted value is
+    doubled), white space kept as it is."""
+    return {
+        "sep": sep,
+        "header": "false",
+        "quote": '"',
+        "escape": '"',
+        "escapeQuotes": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "lineSep": "\n",
+    }
 
 
 def read_report(spark: SparkSession, path: str, schema: str, sep: str = ",") -> DataFrame:
-    """Read a report folder back with an explicit schema."""
-    return spark.read.schema(schema).option("sep", sep).option("header", "false").csv(path)
+    """Read a report folder back with an explicit schema; quoted values may
+    span lines, and an empty quoted value stays an empty string (reports
+    never hold NULL keys, so no text stands for NULL)."""
+    opts = {**csv_options(sep), "multiLine": "true", "nullValue": "\u0000"}
+    return spark.read.schema(schema).options(**opts).csv(path)
 
 
 def sort_key_by_length(col: str):
