@@ -33,3 +33,31 @@ def test_bad_parameters_fail_before_any_job():
         ReportParams(minutes=0)
     with pytest.raises(ValueError):
         ReportParams(num_files=0)
+
+
+def test_empty_input_gives_an_empty_report(spark, tmp_path):
+    from loglens.operators import reports as R
+    from loglens.operators.parse import with_fields
+
+    empty = with_fields(spark.createDataFrame([], "line_id long, line string"))
+    path = str(tmp_path / "e")
+    write_report(R.level_distribution(empty), path, "\t")
+    assert (tmp_path / "e" / "_SUCCESS").exists()
+    assert read_report(spark, path, "level string, n bigint", "\t").count() == 0
+
+
+def test_text_scan_reads_gzip_crlf_and_skips_hidden_files(spark, tmp_path):
+    import gzip
+
+    from loglens.sources.text import read_logs
+
+    root = tmp_path / "logs"
+    root.mkdir()
+    # made-up lines for the test: CRLF endings, an empty line, a carriage return inside a line
+    (root / "a.log").write_bytes(b"one\r\n\r\ntw\ro\n")
+    with gzip.open(root / "b.log.gz", "wb") as f:
+        f.write("gé\nzip\n".encode())
+    (root / "_skip.log").write_bytes(b"hidden\n")
+    (root / ".skip.log").write_bytes(b"hidden\n")
+    got = sorted((r["source"].rsplit("/", 1)[1], r["line"]) for r in read_logs(spark, str(root)).collect())
+    assert got == [("a.log", ""), ("a.log", "one"), ("a.log", "tw\ro"), ("b.log.gz", "gé"), ("b.log.gz", "zip")]
