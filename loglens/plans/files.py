@@ -182,3 +182,28 @@ def error_bursts_per_file(
     logs = fields(spark, tables_dir).withColumn("is_error", F.coalesce(is_level("ERROR"), F.lit(False)))
     runs = runs_in_file_order(logs.select("line_id", "file_id", "byte_offset", "is_error"), "is_error", chunk_bytes)
     return runs.where(F.col("lines") >= min_lines)
+
+
+def host_silence_gaps(
+    spark: SparkSession, tables_dir: str, min_gap_minutes: int = 60, chunk_bytes: int = DEFAULT_CHUNK_BYTES
+) -> DataFrame:
+    """Per host, stretches of dated time longer than ``min_gap_minutes`` with no line.
+
+    Lines are first reduced to the first and last event time per host and
+    minute (at most one row per minute of the span, however many lines a
+    host writes); gaps between consecutive lines inside a minute are shorter
+    than a minute, so the window over those rows finds every longer gap
+    exactly.  ``gap_start`` is the last line before the silence, ``gap_end``
+    the first line after it.
+    """
+    files = _files(spark, tables_dir)
+    dated = dated_lines(fields(spark, tables_dir), files, (), chunk_bytes, file_cols=("host_id",))
+    minute = F.date_trunc("minute", F.col("event_ts"))
+    per_minute = dated.groupBy("host_id", minute.alias("minute")).agg(
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
+    )
+    w = Window.partitionBy("host_id").orderBy("minute")
+    nxt = per_minute.withColumn("next_ts", F.lead("first_ts").over(w))
+    gap = F.timestamp_diff("MILLISECOND", F.col("last_ts"), F.col("next_ts"))
+    out = nxt.where(F.col("next_ts").isNotNull() & (gap > F.lit(min_gap_minutes * 60_000)))
+    return out.select("host_id", F.col("last_ts").alias("gap_start"), F.col("next_ts").alias("gap_end"), gap.alias("gap_ms"))

@@ -312,3 +312,11 @@ ERROR_BURSTS_SQL = (
 SELECT file_id, min(byte_offset) AS start_offset, max(byte_offset) AS end_offset, CAST(count(*) AS BIGINT) AS lines
 FROM o WHERE e GROUP BY file_id, grp HAVING count(*) >= 2"""
 )
+
+HOST_SILENCE_GAPS_SQL = (
+    DATED_LINES_SQL
+    + """, h AS (SELECT f.host_id, dl.event_ts, lead(dl.event_ts) OVER (PARTITION BY f.host_id ORDER BY dl.event_ts) AS nxt
+  FROM dl JOIN log_files f USING (file_id))
+SELECT host_id, event_ts AS gap_start, nxt AS gap_end, CAST(date_diff('millisecond', event_ts, nxt) AS BIGINT) AS gap_ms
+FROM h WHERE nxt IS NOT NULL AND date_diff('millisecond', event_ts, nxt) > 3600000"""
+)

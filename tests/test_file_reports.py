@@ -24,6 +24,7 @@ CASES = [
     (FJ.lines_after_decommission, S.LINES_AFTER_DECOMMISSION_SQL),
     (FJ.dated_level_distribution, S.DATED_LEVEL_DISTRIBUTION_SQL),
     (FJ.error_bursts_per_file, S.ERROR_BURSTS_SQL),
+    (FJ.host_silence_gaps, S.HOST_SILENCE_GAPS_SQL),
 ]
 
 
