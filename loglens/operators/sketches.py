@@ -58,25 +58,32 @@ def _misra_gries(capacity: int):
 
 
 def frequent_values(
-    rows: DataFrame, col: str, min_share: float, capacity: int = 1000, key: str = "line_id"
+    rows: DataFrame, col: str, min_share: float, capacity: int | None = None, key: str = "line_id"
 ) -> DataFrame:
     """Values of ``col`` held by at least ``min_share`` of the distinct lines,
     with their exact distinct-line counts as ``n_est``.
 
-    Every value holding more than 1/(capacity+1) of the rows survives the
-    merged summary, so candidates are complete for ``min_share`` well above
-    that; at most ``capacity`` candidates remain, a proven bound for the
-    broadcast that counts them exactly.
+    A merged Misra-Gries summary of capacity ``k`` keeps every value with
+    more than 1/(k+1) of the rows.  ``k`` is sized from the row count and the
+    estimated distinct lines (with a factor of 2 to spare), so every value at
+    ``min_share`` of the distinct lines is kept however many copies there are;
+    at most ``k`` candidates remain, a proven bound for the broadcast that
+    counts them exactly.
     """
+    import math
+
+    totals = rows.agg(F.count(F.lit(1)).alias("r"), F.approx_count_distinct(key, 0.01).alias("n")).collect()[0]
+    n_rows, total = totals["r"], totals["n"]
+    if not n_rows:
+        return rows.sparkSession.createDataFrame([], "payload string, n_est double")
+    need = math.ceil(2 * n_rows / (min_share * max(total, 1)))
+    k = max(capacity or 0, need, 100)
     vals = rows.select(F.col(col).alias("value"))
-    summary = vals.mapInPandas(_misra_gries(capacity), "value string, weight long")
+    summary = vals.mapInPandas(_misra_gries(k), "value string, weight long")
     merged = summary.groupBy("value").agg(F.sum("weight").alias("weight"))
-    top = merged.orderBy(F.desc("weight")).limit(capacity + 1).cache()
-    ranked = top.orderBy(F.desc("weight")).collect()
-    cut = ranked[capacity]["weight"] if len(ranked) > capacity else 0
+    ranked = merged.orderBy(F.desc("weight")).limit(k + 1).collect()
+    cut = ranked[k]["weight"] if len(ranked) > k else 0
     candidates = [r["value"] for r in ranked if r["weight"] > cut]
-    top.unpersist()
-    total = rows.agg(F.approx_count_distinct(key, 0.01).alias("n")).collect()[0]["n"]
     if not candidates:
         return rows.sparkSession.createDataFrame([], "payload string, n_est double")
     cand = rows.sparkSession.createDataFrame([(c,) for c in candidates], "value string")
