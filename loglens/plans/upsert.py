@@ -4,9 +4,9 @@ Shipped lines are processed in batches by the date they reached the
 collector.  A batch adds the lines not stored before (an anti-join on the
 line id, so redelivered copies and reruns add nothing), re-dates only the
 files it touched (a late line can shift the rollover count of later lines of
-its file), replaces those files' per-file counts, and merges the result into
-the (day, level) table: changed keys are updated, new keys inserted, others
-kept.
+its file), replaces those files' per-file counts, and re-sums them into the
+(day, level) table: changed keys are updated, new keys inserted, others
+keep their values.
 
 Storage: new lines are appended as a part folder per batch; per-file and
 daily counts are small and written as a fresh snapshot per batch.  A batch
@@ -87,27 +87,30 @@ def merge_batch(store: DailyStore, batch: DataFrame, files: DataFrame) -> bool:
         per_file = per_file_old.join(touched, "file_id", "left_anti").unionByName(per_file_new)
     per_file.write.parquet(f"{root}/file_counts/part={part}")
     per_file = spark.read.parquet(f"{root}/file_counts/part={part}")
-    changed = per_file.join(touched, "file_id", "left_semi").select("day", "level").distinct()
-    if per_file_old is not None:
-        changed = changed.unionByName(per_file_old.join(touched, "file_id", "left_semi").select("day", "level")).distinct()
-    recount = per_file.join(changed, ["day", "level"], "left_semi").groupBy("day", "level").agg(
-        F.sum("n").cast("long").alias("n")
-    )
-    daily_old = store.snapshot("daily")
-    daily = recount if daily_old is None else daily_old.join(changed, ["day", "level"], "left_anti").unionByName(recount)
+    # Only the touched files' counts changed, so re-summing the merged
+    # per-file table updates the changed (day, level) keys, inserts new ones
+    # and leaves the others as they were.
+    daily = per_file.groupBy("day", "level").agg(F.sum("n").cast("long").alias("n"))
     daily.write.parquet(f"{root}/daily/part={part}")
     store.commit(part, True)
     return True
 
 
+def land_by_shipping_day(lines: DataFrame, root: str) -> DataFrame:
+    """Write shipped lines once into folders by shipping day, so each batch
+    reads only its own day (partition pruning) instead of the whole table."""
+    lines.withColumn("ship_day", F.to_date("shipped_at")).write.mode("errorifexists").partitionBy("ship_day").parquet(root)
+    return lines.sparkSession.read.parquet(root)
+
+
 def upsert_daily_level_counts(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Process every shipping day in order and return the stored daily table."""
     st = DailyStore(spark, store or fresh_path(spark, "daily-store"))
-    shipped = read_table(spark, tables_dir, "log_lines").withColumn("ship_day", F.to_date("shipped_at"))
+    landed = land_by_shipping_day(read_table(spark, tables_dir, "log_lines"), fresh_path(spark, "landing"))
     files = read_table(spark, tables_dir, "log_files")
-    days = [r[0] for r in shipped.select("ship_day").distinct().orderBy("ship_day").collect()]
+    days = [r[0] for r in landed.select("ship_day").distinct().orderBy("ship_day").collect()]
     for day in days:
-        merge_batch(st, shipped.where(F.col("ship_day") == F.lit(day)).drop("ship_day"), files)
+        merge_batch(st, landed.where(F.col("ship_day") == F.lit(day)).drop("ship_day"), files)
     out = st.snapshot("daily")
     if out is None:
         return spark.createDataFrame([], "day date, level string, n bigint")
