@@ -21,7 +21,7 @@ def _source(tables_dir: str) -> tuple[str, str]:
 
 def _run(spark, tables_dir, build, keys, cols, mode="complete") -> DataFrame:
     source, table = _source(tables_dir)
-    return J.count_job(spark, source, J._schema(spark, table), fresh_path(spark, "stream"), build, keys, cols, mode=mode)
+    return J.count_job(spark, source, J.table_schema(spark, table), fresh_path(spark, "stream"), build, keys, cols, mode=mode)
 
 
 def stream_level_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,17 +47,17 @@ def stream_file_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_dedupe_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, table = _source(tables_dir)
-    return J.dedupe_job(spark, source, J._schema(spark, table), fresh_path(spark, "stream"))
+    return J.dedupe_job(spark, source, J.table_schema(spark, table), fresh_path(spark, "stream"))
 
 
 def stream_matching_lines_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, table = _source(tables_dir)
-    return J.matching_lines_job(spark, source, J._schema(spark, table), fresh_path(spark, "stream"))
+    return J.matching_lines_job(spark, source, J.table_schema(spark, table), fresh_path(spark, "stream"))
 
 
 def stream_malformed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, table = _source(tables_dir)
-    return J.quarantine_job(spark, source, J._schema(spark, table), fresh_path(spark, "stream"))
+    return J.quarantine_job(spark, source, J.table_schema(spark, table), fresh_path(spark, "stream"))
 
 
 def stream_dated_error_intervals_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def stream_dated_error_intervals_watermark(spark: SparkSession, tables_dir: str)
 
     source, table = _source(tables_dir)
     files = read_table(spark, tables_dir, "log_files")
-    return J.watermark_job(spark, source, J._schema(spark, table), files, fresh_path(spark, "stream"))
+    return J.watermark_job(spark, source, J.table_schema(spark, table), files, fresh_path(spark, "stream"))
