@@ -23,9 +23,13 @@ HALF_DAY_MS = 43_200_000
 
 
 def chunked(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str = "line_id") -> DataFrame:
-    """Distinct lines hash-partitioned by (file_id, chunk)."""
-    c = lines.withColumn("chunk", trunc_div(F.col("byte_offset"), chunk_bytes))
-    return c.repartition("file_id", "chunk").dropDuplicates(["file_id", "chunk", key])
+    """Distinct lines hash-partitioned by (file_id, chunk).  Copies are exact,
+    so the distinct runs inside that partitioning without another shuffle."""
+    # Lines always name their file; stating it here (rather than letting a
+    # later join infer it for one branch) keeps every consumer of the chunks
+    # on one identical, reusable scan and shuffle.
+    c = lines.where(F.col("file_id").isNotNull()).withColumn("chunk", trunc_div(F.col("byte_offset"), chunk_bytes))
+    return c.repartition("file_id", "chunk").distinct()
 
 
 def rollover_days(timed: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str = "line_id") -> DataFrame:
@@ -53,11 +57,24 @@ def rollover_days(timed: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key:
         "edge", F.when(prev_last.isNotNull() & (prev_last - F.col("first_time") > HALF_DAY_MS), 1).otherwise(0)
     )
     before = F.sum(F.col("jumps") + F.col("edge")).over(w2.rowsBetween(Window.unboundedPreceding, -1))
-    chunks = chunks.select("file_id", "chunk", (F.coalesce(before, F.lit(0)) + F.col("edge")).alias("base"))
-    out = local.join(chunks, ["file_id", "chunk"])
+    chunks = chunks.select(
+        F.col("file_id").alias("_file"), F.col("chunk").alias("_chunk"), (F.coalesce(before, F.lit(0)) + F.col("edge")).alias("base")
+    )
+    out = _join_chunks(local, chunks)
     return out.withColumn("k", (F.col("base") + F.col("local_k")).cast("int")).drop("jump", "local_k", "base")
 
 
+def _join_chunks(lines: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Join per-chunk rows (``_file``, ``_chunk``) back to the lines.
+
+    Null-safe keys keep the optimizer from inferring a not-null filter for
+    one side only, so both sides keep the same scan-and-shuffle subtree and
+    Spark reuses that exchange instead of reading the lines twice.
+    """
+    cond = (lines["file_id"].eqNullSafe(chunks["_file"])) & (lines["chunk"].eqNullSafe(chunks["_chunk"]))
+    return lines.join(chunks, cond).drop("_file", "_chunk")
+
+
 def file_gaps(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str = "line_id") -> DataFrame:
     """Per file: lines, gaps, missing_bytes and first_offset.
 
@@ -122,8 +139,12 @@ def runs_in_file_order(lines: DataFrame, flag: str, chunk_bytes: int = DEFAULT_C
         )
     )
     chunks = c.select("file_id", "chunk").distinct()
-    chunks = chunks.withColumn("prev_chunk", F.lag("chunk").over(Window.partitionBy("file_id").orderBy("chunk")))
-    edge = local.where((F.col("at_begin") == 1) | (F.col("at_end") == 1)).join(chunks, ["file_id", "chunk"])
+    chunks = chunks.select(
+        F.col("file_id").alias("_file"),
+        F.col("chunk").alias("_chunk"),
+        F.lag("chunk").over(Window.partitionBy("file_id").orderBy("chunk")).alias("prev_chunk"),
+    )
+    edge = _join_chunks(local.where((F.col("at_begin") == 1) | (F.col("at_end") == 1)), chunks)
     we = Window.partitionBy("file_id").orderBy("chunk", "run_no")
     p = F.lag(F.struct("chunk", "at_end")).over(we)
     joins_prev = (F.col("at_begin") == 1) & p.isNotNull() & (p["at_end"] == 1) & (p["chunk"] == F.col("prev_chunk"))

@@ -34,8 +34,16 @@ def parse_logs(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def distinct_lines(df: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per ``key``.  Copies are identical, so any survivor will do."""
-    return df.dropDuplicates([key])
+    """One row per ``key``.
+
+    Rows sharing ``key`` are exact copies, and so is anything computed from
+    them, so a distinct over the projected columns keeps exactly one row per
+    key.  It groups on the columns themselves, which Spark runs as a hash
+    aggregate with a partial step before the shuffle; dropping duplicates by
+    key alone would carry the other columns through ``first()`` and fall back
+    to a sort-based aggregate for string columns.
+    """
+    return df.distinct()
 
 
 def parsed_distinct(lines: DataFrame, key: str = "line_id") -> DataFrame:
@@ -98,6 +106,6 @@ def level_tokens(lines: DataFrame, words=LEVEL_WORDS, key: str = "line_id") -> D
 
 
 def with_copies(lines: DataFrame, key: str = "line_id") -> DataFrame:
-    """One row per ``key`` with ``copies`` = how many rows carried it."""
-    others = [c for c in lines.columns if c != key]
-    return lines.groupBy(key).agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
+    """One row per ``key`` with ``copies`` = how many rows carried it.
+    Copies are exact, so grouping on all columns groups by ``key``."""
+    return lines.groupBy(*lines.columns).agg(F.count(F.lit(1)).alias("copies"))
