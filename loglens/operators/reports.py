@@ -15,7 +15,8 @@ The four mode reports behave as follows:
 * mode 3, :func:`level_token_counts` - level words counted as tokens anywhere;
 * mode 4, :func:`max_payload_length` - length of the whole payload.
 
-The documented reports are :func:`level_distribution_by_interval`,
+Variants that count per aligned interval, rank intervals, count each line
+once and measure the longest match are :func:`level_distribution_by_interval`,
 :func:`rank_error_intervals`, :func:`level_line_counts` and
 :func:`longest_match_by_level`.
 """
@@ -94,7 +95,7 @@ def max_payload_length_utf16(logs: DataFrame, pattern: str = DEFAULT_PATTERN) ->
     return rows.groupBy("level").agg(F.max(utf16_length("payload")).alias("max_len_utf16"))
 
 
-# --- documented reports ----------------------------------------------------
+# --- interval, ranking and per-line variants ---------------------------------
 
 
 def level_distribution_by_interval(
