@@ -124,3 +124,38 @@ def test_malformed_lines_never_fail(spark):
     assert utf16 == {"ERROR": 17}
     reasons = {r["line_id"]: r["reason"] for r in quarantine(df).collect()}
     assert reasons == {1: "blank", 2: "blank", 3: "bad_time", 4: "bad_time", 6: "bad_time", 7: "no_level", 9: "bad_time"}
+
+
+STRICT = [
+    # line, modes whose strict run fails on it
+    ("", {1}),
+    ("   ", {1, 2, 4}),
+    ("\tat com.example.Foo.bar(Foo.java:1)", {1}),
+    (f"11:30:00 [main] ERROR - {G}", {1, 2}),
+    (f"11:30:00.000 {G}", {1, 2, 4}),
+    (f"11:30:00.000 [main] ERROR - {G}", set()),
+    ("11:30:00 [main] INFO  - nomatch", {1}),
+]
+
+
+@pytest.mark.parametrize("line,fails", STRICT, ids=[repr(s[0])[:20] for s in STRICT])
+def test_strict_mode_failures(spark, line, fails):
+    df = with_fields(spark.createDataFrame([(1, line)], "line_id long, line string"))
+    for mode in (1, 2, 3, 4):
+        strict = R.fail_on_malformed(df, mode, SHIPPED)
+        if mode in fails:
+            with pytest.raises(Exception):
+                strict.collect()
+        else:
+            strict.collect()
+
+
+def test_files_to_reship(spark):
+    from loglens.operators.ordered import file_gaps, files_to_reship
+
+    # made-up file offsets: file 1 is contiguous, file 2 misses bytes after its first line
+    rows = [(1, 1, 0, "ab"), (2, 1, 3, "cd"), (3, 2, 0, "ab"), (4, 2, 10, "cd")]
+    df = spark.createDataFrame(rows, "line_id long, file_id long, byte_offset long, line string")
+    gaps = {r["file_id"]: (r["gaps"], r["missing_bytes"]) for r in file_gaps(df).collect()}
+    assert gaps == {1: (0, 0), 2: (1, 7)}
+    assert [r["file_id"] for r in files_to_reship(file_gaps(df)).collect()] == [2]
