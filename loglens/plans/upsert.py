@@ -74,7 +74,10 @@ def merge_batch(store: DailyStore, batch: DataFrame, files: DataFrame) -> bool:
     if fresh.isEmpty():
         return False
     lines = fresh if stored is None else stored.unionByName(fresh)
-    touched = fresh.select("file_id").distinct()
+    # Only dated files can have dated counts; an undated file (however large
+    # and however often touched) is never re-scanned.
+    dated_files = files.where(F.col("log_date").isNotNull()).select("file_id")
+    touched = fresh.select("file_id").distinct().join(dated_files, "file_id", "left_semi")
     redated = dated_lines(lines.join(touched, "file_id", "left_semi"), files, ("level",))
     per_file_new = (
         redated.where(F.col("level").isNotNull())
