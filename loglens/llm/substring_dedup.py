@@ -26,7 +26,7 @@ from loglens.llm.hashing import U, buffers, slices, window_hashes, word_hashes,
 
 WINDOW_WORDS = 13
 PERIOD, COVER = 7, (0, 1, 3)
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 _DEALT = "bucket int, keys binary, owners binary, counts binary, settled boolean"
 
 
@@ -208,14 +208,11 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
                 inside = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
                 gap = np.zeros(len(data) + 1, bool)
                 gap[end[kept]] = True
-                padded = np.append(data, np.uint8(32))
-                out, total = [], np.concatenate([[0], np.cumsum(kept)])
-                for i in range(len(part)):
-                    a, b = starts[i], starts[i + 1]
-                    piece = padded[a:b].copy()
-                    piece[gap[a:b] & ~inside[a:b]] = 32
-                    out.append(piece[(inside | gap)[a:b]].tobytes().strip(b" "))
-                n = np.diff(firsts)
+                use = (inside | gap)[:-1]
+                left = np.where(inside[:-1], data, np.uint8(32))[use].tobytes()
+                at_left = np.concatenate([[0], np.cumsum(use)])[starts].tolist()
+                out = [left[a:b].strip(b" ") for a, b in zip(at_left, at_left[1:])]
+                n, total = np.diff(firsts), np.concatenate([[0], np.cumsum(kept)])
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(at, len(part)),
