@@ -122,7 +122,7 @@ def tokenize(docs: DataFrame, end_id: int = 1, tokenizer_path: str | None = None
         use = encoder(definition.value)
         width = id_bytes(use.tokenizer.get_vocab_size(with_added_tokens=True))
         for batch in batches:
-            for at, texts in slices(batch.column("text")):
+            for at, texts in slices(batch.column("text"), 8 << 20):
                 ids, starts = use.encode(texts, end_id)
                 data, starts = ids.astype(f"<u{width}").tobytes(), starts.tolist()
                 yield pa.RecordBatch.from_arrays(

@@ -15,10 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 1_500_000
 # Closing marks that are a token run of their own behind a letter.
 _MARKS = ".,;:!?*&%$#"
-_PLAIN = frozenset("abcdefghijklmnopqrstuvwxyz")
+_ACCENTED = "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
+_PLAIN = frozenset("abcdefghijklmnopqrstuvwxyz" + _ACCENTED)
 
 
 class Encoder:
@@ -26,35 +27,45 @@ class Encoder:
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one worker per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {"": b""}
+        # The model reads each byte of a letter as one printable character.
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.letters = {ord(c): as_bytes(c)[0][0] for c in _ACCENTED}
 
     def _encode(self, texts: list[str]) -> None:
-        plain = [t for t in texts if _PLAIN.issuperset(t)]
-        for t in plain:  # neither normalised nor split further
-            self.known[t] = np.array([x.id for x in self.tokenizer.model.tokenize(t)], "<u4").tobytes()
-        rest = [t for t in texts if t not in self.known]
+        known, model, letters = self.known, self.tokenizer.model, self.letters
+        rest = []
+        for t in texts:
+            if _PLAIN.issuperset(t):  # lower-case letters are neither normalised nor split
+                found = model.tokenize(t if t.isascii() else t.translate(letters))
+                known[t] = np.array([x.id for x in found], "<u4").tobytes()
+            else:
+                rest.append(t)
         for t, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[t] = np.array(e.ids, "<u4").tobytes()
+            known[t] = np.array(e.ids, "<u4").tobytes()
 
     def _chunks(self, chunks: list[str]) -> list[bytes]:
         """Ids of each distinct chunk; marks behind its last letter are looked up apart."""
         if len(self.known) > CACHED_CHUNKS:
             self.known = {"": b""}
-        cores, tails = [], []
-        for c in chunks:
-            core = c.rstrip(_MARKS)
-            if not core or not (core[-1].isascii() and core[-1].isalpha()):
-                core = c
-            tails.append(c[len(core) :])
-            cores.append(core.lower() if core.isascii() and "<|" not in core else core)
-        known = self.known
-        if new := {x for x in cores if x not in known} | {x for x in tails if x not in known}:
-            self._encode(list(new))
         known = self.known
-        return [known[a] + known[b] for a, b in zip(cores, tails)]
+        parts = {}
+        for c in chunks:
+            if c not in known:
+                core = c.rstrip(_MARKS)
+                lower = core.lower()
+                if not _PLAIN.issuperset(lower):
+                    # Only behind a letter do closing marks form a run of their own.
+                    core = lower = core if core and core[-1].isascii() and core[-1].isalpha() else c
+                parts[c] = lower, c[len(core) :]
+        if parts:
+            self._encode([x for x in {y for p in parts.values() for y in p} if x not in known])
+            for c, (core, tail) in parts.items():
+                known[c] = known[core] + known[tail]
+        return [known[c] for c in chunks]
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids start (one entry more)."""
@@ -68,12 +79,13 @@ class Encoder:
         begins = np.cumsum(sizes) - sizes
         n = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(n)])
-        ids = flat[np.repeat(begins[codes] - ends[:-1], n) + np.arange(ends[-1])]
         starts = ends[firsts - firsts[0]]
-        if end_id is not None:
-            ids = np.insert(ids, starts[1:], end_id)
-            starts = starts + np.arange(len(starts))
-        return ids.astype("<u4", copy=False), starts
+        places = np.repeat(begins[codes] - ends[:-1], n) + np.arange(ends[-1])
+        if end_id is None:
+            return flat[places], starts
+        # The end id lies behind the chunks' ids and is picked up behind each text.
+        ids = np.append(flat, np.uint32(end_id))[np.insert(places, starts[1:], len(flat))]
+        return ids.astype("<u4", copy=False), starts + np.arange(len(starts))
 
 
 @lru_cache(maxsize=2)
