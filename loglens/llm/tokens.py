@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-CACHED_CHUNKS = 1_500_000
+CACHED_CHUNKS = 1_200_000
 # Closing marks that are a token run of their own behind a letter.
 _MARKS = ".,;:!?*&%$#"
 _ACCENTED = "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
