@@ -64,8 +64,16 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(docs[id_col].alias("doc_id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
 
 
-def python_tokens_dir() -> str:
-    """The folder of public tokenizer files named by ``TOKENIZER_DIR``."""
-    import os
+_kept: dict = {}
 
-    return os.environ["TOKENIZER_DIR"]
+
+def kept(key, build: Callable):
+    """What ``build()`` returns, kept between the tasks of one Python worker.
+
+    Only the last key's value stays, so the caches of several operators never
+    lie in a worker's memory together.
+    """
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build()
+    return _kept[key]

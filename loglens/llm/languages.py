@@ -21,13 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loglens.llm.common import kept
 from loglens.llm.hashing import slices
 
 UNKNOWN = "und"
 MOST_LETTERS = 24  # longer letter runs are scored in parts
 LONGEST_PIECE = 8
 SEED = 1e-7  # probability of a letter that is no piece
-CACHED_CHUNKS = 500_000
+CACHED_CHUNKS = 300_000
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -111,7 +112,7 @@ def fit(
     labelled: DataFrame,
     vocabulary_path: str | None = None,
     docs_per_language: int = 2000,
-    words_per_language: int = 20_000,
+    words_per_language: int = 8000,
     most_languages: int = 200,
 ) -> PieceModel:
     """Learn from a bounded sample of rows with ``lang`` and ``text``.
@@ -197,9 +198,6 @@ class Scorer:
         return [self.model.languages[b] if x else UNKNOWN for b, x in zip(best, letters)], np.where(letters, share, 0.0)
 
 
-_scorers: dict[str, Scorer] = {}
-
-
 def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     """The rows of ``docs`` with lang_pred and score (0 to 1), judged from the whole text alone.
 
@@ -211,12 +209,10 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     key = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if key not in _scorers:  # kept between the tasks of one worker process
-            _scorers.clear()
-            _scorers[key] = Scorer(PieceModel(*shared.value))
+        scorer = kept(("languages", key), lambda: Scorer(PieceModel(*shared.value)))
         for batch in batches:
-            for at, part in slices(batch.column("text"), 16 << 20):
-                best, score = _scorers[key].score(part)
+            for at, part in slices(batch.column("text")):
+                best, score = scorer.score(part)
                 rows = batch.slice(at, len(part))
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(best, pa.string()), pa.array(score)],

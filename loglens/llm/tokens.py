@@ -8,14 +8,15 @@ have been seen before; their ids come from a bounded per-process cache.
 from __future__ import annotations
 
 import os
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-CACHED_CHUNKS = 1_200_000
+from loglens.llm.common import kept
+
+CACHED_CHUNKS = 600_000
 # Closing marks that are a token run of their own behind a letter.
 _MARKS = ".,;:!?*&%$#"
 _ACCENTED = "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
@@ -88,10 +89,9 @@ class Encoder:
         return ids.astype("<u4", copy=False), starts + np.arange(len(starts))
 
 
-@lru_cache(maxsize=2)
 def encoder(definition: str) -> Encoder:
     """One encoder, with its cache, per definition and worker process."""
-    return Encoder(definition)
+    return kept(("tokens", definition), lambda: Encoder(definition))
 
 
 def read_definition(spark: SparkSession, path: str | None = None):
