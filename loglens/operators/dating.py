@@ -13,9 +13,6 @@ from pyspark.sql import functions as F
 
 from loglens.operators.ordered import DEFAULT_CHUNK_BYTES, rollover_days
 
-# Largest dated-file catalogue broadcast to prefilter lines (8 bytes per id).
-BROADCAST_FILE_IDS_MAX = 2_000_000
-
 
 def dated_lines(
     logs: DataFrame,
@@ -33,13 +30,7 @@ def dated_lines(
     """
     timed = logs.where(F.col("time_ms").isNotNull()).select(key, "file_id", "byte_offset", "time_ms", *extra)
     dates = files.where(F.col("log_date").isNotNull()).select("file_id", "log_date", *file_cols)
-    if dates.count() <= BROADCAST_FILE_IDS_MAX:
-        # Undated files (a busy active file among them) never get a date:
-        # drop their lines before the shuffle.  Broadcast only below a
-        # counted bound; above it the chunk-level join below drops them.
-        timed = timed.join(F.broadcast(dates.select("file_id")), "file_id", "left_semi")
-    scanned = rollover_days(timed, chunk_bytes, key)
-    out = scanned.join(dates, "file_id")
+    out = rollover_days(timed, chunk_bytes, key, dates)
     ts = F.timestamp_add(
         "MILLISECOND", F.col("k").cast("long") * 86_400_000 + F.col("time_ms"), F.col("log_date").cast("timestamp_ntz")
     )

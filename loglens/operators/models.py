@@ -75,12 +75,19 @@ def held_out_accuracy(lines: DataFrame, key: str = "line_id") -> float:
     return float(r["acc"])
 
 
+def _time_of_day(ts: str):
+    """Milliseconds since midnight of a timestamp without zone, in any session time zone."""
+    c = F.col(ts)
+    return (F.hour(c) * 60 + F.minute(c)) * 60_000 + (F.extract(F.lit("SECOND"), c) * 1000).cast("int")
+
+
 def slot_baselines(counts: DataFrame, width_ms: int, start_ms: int) -> DataFrame:
     """Per time-of-day slot: mean and standard deviation of the count over
-    all days seen, days without lines counting as 0."""
-    days = counts.select(F.to_date("interval_start").alias("d")).distinct().count()
+    all days from the first to the last, days without lines counting as 0."""
+    day = F.to_date("interval_start")
+    days = counts.agg(F.datediff(F.max(day), F.min(day)) + 1).first()[0] or 1
     slot = F.pmod(
-        F.floor((F.unix_millis(F.col("interval_start").cast("timestamp")) - F.lit(start_ms)) / F.lit(width_ms)),
+        F.floor((_time_of_day("interval_start") - F.lit(start_ms)) / F.lit(width_ms)),
         F.lit(86_400_000 // width_ms),
     )
     by_slot = counts.withColumn("slot", slot.cast("int"))
@@ -122,7 +129,7 @@ def forecast_next_day(counts: DataFrame, width_ms: int, start_ms: int, alpha: fl
     age = F.datediff(F.lit(last), F.to_date("interval_start"))
     w = F.lit(alpha) * F.pow(F.lit(1 - alpha), age)
     slot = F.pmod(
-        F.floor((F.unix_millis(F.col("interval_start").cast("timestamp")) - F.lit(start_ms)) / F.lit(width_ms)),
+        F.floor((_time_of_day("interval_start") - F.lit(start_ms)) / F.lit(width_ms)),
         F.lit(86_400_000 // width_ms),
     ).cast("long")
     per = counts.groupBy(slot.alias("slot")).agg(F.sum(w * F.col("n")).alias("ws"))

@@ -32,12 +32,15 @@ def chunked(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str =
     return c.repartition("file_id", "chunk").distinct()
 
 
-def rollover_days(timed: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str = "line_id") -> DataFrame:
+def rollover_days(
+    timed: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str = "line_id", per_file: DataFrame | None = None
+) -> DataFrame:
     """Add ``k``: midnight rollovers seen in the file up to and including this line.
 
     ``timed`` holds lines with a non-NULL ``time_ms`` plus ``file_id``,
     ``byte_offset`` and ``key``.  A rollover is a time more than 12 hours below
-    the previous timed line of the file.
+    the previous timed line of the file.  Columns of ``per_file`` (unique
+    ``file_id``) come along with the per-chunk rows; other files' lines go.
     """
     c = chunked(timed, chunk_bytes, key)
     w = Window.partitionBy("file_id", "chunk").orderBy("byte_offset", key)
@@ -60,6 +63,8 @@ def rollover_days(timed: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key:
     chunks = chunks.select(
         F.col("file_id").alias("_file"), F.col("chunk").alias("_chunk"), (F.coalesce(before, F.lit(0)) + F.col("edge")).alias("base")
     )
+    if per_file is not None:
+        chunks = chunks.join(per_file.withColumnRenamed("file_id", "_file"), "_file")
     out = _join_chunks(local, chunks)
     return out.withColumn("k", (F.col("base") + F.col("local_k")).cast("int")).drop("jump", "local_k", "base")
 

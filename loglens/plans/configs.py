@@ -116,7 +116,7 @@ def config_sweep_level_distribution(spark: SparkSession, tables_dir: str) -> Dat
     """Mode 1 once per valid parameter set, in one pass over the lines.
 
     Each timed line emits the ids of the sets it counts for, plus one marker
-    row (id 0) that records its level; one distinct-count aggregation over
+    row (id NULL) that records its level; one distinct-count aggregation over
     (level, set) follows, in which marker rows collapse to one per level and
     partition.  Levels seen are then paired with every set so levels without
     a counted line get 0.
@@ -132,13 +132,13 @@ def config_sweep_level_distribution(spark: SparkSession, tables_dir: str) -> Dat
         F.when((t > F.lit(c["start_ms"])) & (t < F.lit(c["end_ms"])) & matches(c["pattern"]), F.lit(int(c["config_id"])))
         for c in sets
     ]
-    tagged = F.concat(F.array(F.lit(0).cast("long")), F.array_compact(F.array(*[i.cast("long") for i in ids])))
+    tagged = F.concat(F.array(F.lit(None).cast("long")), F.array_compact(F.array(*[i.cast("long") for i in ids])))
     rows = logs.select("line_id", "level", F.explode(tagged).alias("config_id"))
     agg = rows.groupBy("level", "config_id").agg(
-        F.count_distinct(F.when(F.col("config_id") != 0, F.col("line_id"))).alias("n")
+        F.count_distinct(F.when(F.col("config_id").isNotNull(), F.col("line_id"))).alias("n")
     )
     all_ids = F.array(*[F.lit(int(c["config_id"])).cast("long") for c in sets])
-    levels = agg.where(F.col("config_id") == 0).select("level", F.explode(all_ids).alias("config_id"))
-    counts = agg.where(F.col("config_id") != 0)
+    levels = agg.where(F.col("config_id").isNull()).select("level", F.explode(all_ids).alias("config_id"))
+    counts = agg.where(F.col("config_id").isNotNull())
     out = levels.join(counts, ["level", "config_id"], "left")
     return out.select("config_id", "level", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))

@@ -18,6 +18,7 @@ from loglens.operators.ordered import DEFAULT_CHUNK_BYTES, file_gaps
 from loglens.operators.reports import count_lines
 from loglens.plans.lines import fields, log_lines
 from loglens.params import SHIPPED, ReportParams
+from loglens.session import fresh_path
 from loglens.sources.tables import read_table
 
 
@@ -207,3 +208,26 @@ def host_silence_gaps(
     gap = F.timestamp_diff("MILLISECOND", F.col("last_ts"), F.col("next_ts"))
     out = nxt.where(F.col("next_ts").isNotNull() & (gap > F.lit(min_gap_minutes * 60_000)))
     return out.select("host_id", F.col("last_ts").alias("gap_start"), F.col("next_ts").alias("gap_end"), gap.alias("gap_ms"))
+
+
+def level_share_trend(spark: SparkSession, tables_dir: str, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Per host, day and level: its share of the host's dated lines, and the change
+    against the day before (NULL if the host had no lines then)."""
+    dated = dated_lines(fields(spark, tables_dir), _files(spark, tables_dir), ("level",), chunk_bytes, file_cols=("host_id",))
+    counts = dated.groupBy("host_id", F.to_date("event_ts").alias("day"), "level").agg(F.count(F.lit(1)).alias("n"))
+    # At most one row per host, day and level: saved once for its five uses.
+    path = fresh_path(spark, "level-shares")
+    total = F.sum("n").over(Window.partitionBy("host_id", "day"))
+    counts.withColumn("share", F.col("n") / total).drop("n").write.parquet(path)
+    shares = spark.read.parquet(path)
+
+    next_day = F.date_add("day", 1).alias("day")
+    days = shares.select("host_id", "day").distinct()
+    known = shares.where(F.col("level").isNotNull())
+    before = known.select("host_id", next_day, "level", F.col("share").alias("before"))
+    had_lines = days.select("host_id", next_day, F.lit(True).alias("had_lines"))
+    both = known.join(before, ["host_id", "day", "level"], "full").join(days, ["host_id", "day"])
+    share, earlier = F.coalesce("share", F.lit(0.0)), F.coalesce("before", F.lit(0.0))
+    return both.join(had_lines, ["host_id", "day"], "left").select(
+        "host_id", "day", "level", share.alias("share"), F.when(F.col("had_lines"), share - earlier).alias("change")
+    )

@@ -24,9 +24,16 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "loglens", shuffle_partitions: int = 8, **conf) -> SparkSession:
-    b = SparkSession.builder.master(master).appName(app)
-    for k, v in {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}.items():
+def build_session(
+    master: str | None = None, app: str = "loglens", shuffle_partitions: int | None = None, **conf
+) -> SparkSession:
+    """A session with the recommended settings; master and partition count as submitted unless given."""
+    b = SparkSession.builder.appName(app)
+    if master:
+        b = b.master(master)
+    if shuffle_partitions:
+        conf = {"spark.sql.shuffle.partitions": str(shuffle_partitions), **conf}
+    for k, v in {**RECOMMENDED_CONF, **conf}.items():
         b = b.config(k, v)
     return b.getOrCreate()
 
@@ -42,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
+        if not spark.sparkContext.master.startswith("local[") and spark.sparkContext.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="loglens-")
         spark.sparkContext.setCheckpointDir(d)
         d = spark.sparkContext.getCheckpointDir()

@@ -68,13 +68,14 @@ def slot_of(ts):
 def test_anomaly_baseline_matches_brute_force(spark):
     d = tables_dir("sf0.01")
     counts = _brute_counts(spark, d)
-    days = {ts.date() for ts, _ in counts}
+    dates = [ts.date() for ts, _ in counts]
+    days = (max(dates) - min(dates)).days + 1  # quiet days count too
     sums = defaultdict(int)
     for ts, n in counts:
         sums[slot_of(ts)] += n
     got = {r["interval_start"]: r["expected"] for r in LR.error_rate_anomaly_intervals(spark, d).collect()}
     for ts, _ in counts:
-        assert abs(got[ts] - sums[slot_of(ts)] / len(days)) < 1e-5
+        assert abs(got[ts] - sums[slot_of(ts)] / days) < 1e-5
 
 
 def test_forecast_matches_brute_force(spark):
@@ -95,3 +96,20 @@ def test_forecast_matches_brute_force(spark):
     b = sorted(v / total_w for v in per.values())
     assert len(a) == len(b)
     assert all(abs(x - y) < 1e-5 for x, y in zip(a, b))
+
+
+def test_forecast_and_baseline_ignore_the_session_time_zone(spark):
+    """Counts made up for the test: two days, one of them quiet in between."""
+    rows = [(dt.datetime(2026, 11, 2, 11, 4, 23, 777000), 4), (dt.datetime(2026, 11, 4, 11, 4, 23, 777000), 8)]
+    counts = spark.createDataFrame(rows, "interval_start timestamp_ntz, n long")
+    found = []
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            forecast = MD.forecast_next_day(counts, 300_000, 39_863_777).collect()
+            usual = MD.anomalous_intervals(counts, 300_000, 39_863_777).collect()
+            found.append((sorted(map(tuple, forecast)), sorted(map(tuple, usual))))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] == found[1] and [r[2] for r in found[0][1]] == [4.0, 4.0]
