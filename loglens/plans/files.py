@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loglens.functions.clock import interval_label, shifted_start
 from loglens.operators.dating import dated_lines, interval_floor, late_lines
 from loglens.operators.filters import in_window, is_level, matches
-from loglens.operators.ordered import DEFAULT_CHUNK_BYTES, file_gaps
+from loglens.operators.ordered import DEFAULT_CHUNK_BYTES, file_gaps, files_to_reship
 from loglens.operators.reports import count_lines
 from loglens.plans.lines import fields, log_lines
 from loglens.params import SHIPPED, ReportParams
@@ -97,7 +97,12 @@ def error_intervals_from_first_entry(
 
 
 def shipped_line_gaps(spark: SparkSession, tables_dir: str, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
-    return file_gaps(log_lines(spark, tables_dir), chunk_bytes)
+    """Gaps per file; files that have any are also written as a list to re-ship."""
+    path = fresh_path(spark, "line-gaps")
+    file_gaps(log_lines(spark, tables_dir), chunk_bytes).write.parquet(f"{path}/files")
+    gaps = spark.read.parquet(f"{path}/files")
+    files_to_reship(gaps).select("file_id").write.parquet(f"{path}/to-reship")
+    return gaps
 
 
 def _dated(spark, tables_dir, extra=(), chunk_bytes: int = DEFAULT_CHUNK_BYTES, pattern: str = SHIPPED.pattern):

@@ -157,13 +157,13 @@ def _tables(spark, tables_dir):
     return tuple(read_table(spark, tables_dir, n) for n in ("job_requests", "analysis_configs", "log_files", "log_lines"))
 
 
-def write_request_folders(statuses: DataFrame, root: str) -> None:
+def write_request_folders(statuses: DataFrame, root: str, mode: str = "append") -> None:
     """Where each ran request's report lives: its requested ``output_path``
     next to the folder written for it below ``root``."""
     ran = statuses.where(F.col("status") == "ran")
     ran.select(
         "request_id", "output_path", F.concat(F.lit(f"{root}/request_id="), F.col("request_id").cast("string")).alias("folder")
-    ).write.mode("append").parquet(f"{root}/_folders")
+    ).write.mode(mode).parquet(f"{root}/_folders")
 
 
 def write_request_reports(rows: DataFrame, root: str) -> None:
@@ -176,21 +176,33 @@ def write_request_reports(rows: DataFrame, root: str) -> None:
         ).partitionBy("request_id").csv(root)
 
 
-def requested_job_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Run every request; returns one status row per request."""
+def write_empty_reports(statuses: DataFrame, rows: DataFrame, root: str) -> None:
+    """A folder with one blank line, read back as no rows, for each ran request without report rows."""
+    empty = statuses.where(F.col("status") == "ran").select("request_id").join(rows, "request_id", "left_anti")
+    empty.withColumn("value", F.lit("")).write.mode("append").partitionBy("request_id").text(root)
+
+
+def _run_requests(spark: SparkSession, tables_dir: str, out: str | None) -> tuple[DataFrame, DataFrame]:
+    """Settle and run all requests below ``out``, which must be new; their statuses and report rows."""
     requests, configs, files, lines = _tables(spark, tables_dir)
     warn_replaced(resolve_configs(configs))
     statuses = request_statuses(requests, configs, files, lines).checkpoint(eager=True)
-    root = out or fresh_path(spark, "requests")
-    write_request_reports(request_report_rows(statuses, files, lines, requests), f"{root}/reports")
-    write_request_folders(statuses, f"{root}/reports")
-    return statuses.select("request_id", "status", "files", "lines_in")
+    root = f"{out or fresh_path(spark, 'requests')}/reports"
+    write_request_folders(statuses, root, "errorifexists")  # first: refuses a folder in use
+    rows = request_report_rows(statuses, files, lines, requests).checkpoint(eager=True)
+    write_request_reports(rows, root)
+    write_empty_reports(statuses, rows, root)
+    return statuses, rows
 
 
-def request_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    requests, configs, files, lines = _tables(spark, tables_dir)
-    statuses = request_statuses(requests, configs, files, lines)
-    return request_report_rows(statuses, files, lines, requests).select("request_id", "key", "value")
+def requested_job_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Run every request and write its report; returns one status row per request."""
+    return _run_requests(spark, tables_dir, out)[0].select("request_id", "status", "files", "lines_in")
+
+
+def request_reports(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Run every request and write its report; returns the rows written."""
+    return _run_requests(spark, tables_dir, out)[1].select("request_id", "key", "value")
 
 
 def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:

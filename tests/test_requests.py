@@ -174,3 +174,18 @@ def test_config_sweep_matches_brute_force(spark, folder):
             want[(cid, lvl)] = want.get((cid, lvl), 0) + (1 if s < t < e and rx.search(pay) else 0)
     got = {(r["config_id"], r["level"]): r["n"] for r in C.config_sweep_level_distribution(spark, d).collect()}
     assert got == want
+
+
+def test_every_ran_request_has_a_folder_that_is_never_written_twice(spark, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    d, out = tables_dir("sf0.01"), str(tmp_path / "runs")
+    rows = RQ.request_reports(spark, d, out).collect()
+    folders = {p.name for p in (tmp_path / "runs" / "reports").glob("request_id=*")}
+    ran = {r["request_id"] for r in spark.read.parquet(f"{out}/reports/_folders").collect()}
+    assert folders == {f"request_id={i}" for i in ran} and ran > {r["request_id"] for r in rows}
+    written = spark.read.csv(f"{out}/reports/request_id=*")
+    assert written.count() == len(rows)
+    with pytest.raises(AnalysisException):
+        RQ.requested_job_runs(spark, d, out)
+    assert spark.read.csv(f"{out}/reports/request_id=*").count() == len(rows)
