@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import string
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,13 +70,23 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 _kept: dict = {}
 
 
+def _give_back_memory() -> None:
+    """Return freed memory to the system, where the C library can, instead of holding it for later."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def kept(key, build: Callable):
     """What ``build()`` returns, kept between the tasks of one Python worker.
 
     Only the last key's value stays, so the caches of several operators never
-    lie in a worker's memory together.
+    lie in a worker's memory together, nor does what an earlier one has freed.
     """
     if key not in _kept:
         _kept.clear()
+        _give_back_memory()
         _kept[key] = build()
     return _kept[key]

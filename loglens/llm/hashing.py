@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+from loglens.llm.common import kept
+
 U = np.uint64
 _BASE = U(0x9E3779B97F4A7C15 | 5)
 _INVERSE = U(pow(int(_BASE), -1, 1 << 64))
@@ -20,18 +22,18 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _CODES = np.random.Generator(np.random.PCG64(20111)).integers(1, 1 << 63, 256, dtype=U)
 _FOLDED = _CODES.copy()
 _FOLDED[65:91] = _CODES[97:123]
-_powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64, kept between calls."""
-    known = _powers.get(base)
+    tables: dict[int, np.ndarray] = kept("powers", dict)
+    known = tables.get(base)
     if known is None or len(known) < n:
         size = max(n, 1 << 16)
         with np.errstate(over="ignore"):
             known = np.cumprod(np.concatenate([np.ones(1, U), np.full(size - 1, base, U)]), dtype=U)
         if size <= 1 << 24:
-            _powers[base] = known
+            tables[base] = known
     return known[:n]
 
 
@@ -52,12 +54,16 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of whole texts of about ``most_bytes``, with the row each starts at."""
+    """Runs of whole texts of about ``most_bytes``, with the row each starts at.
+
+    Arrow keeps what the work on a run has freed; it is given back after each.
+    """
     _, starts = buffers(texts)
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(starts, starts[at] + most_bytes, "right")) - 1)
         yield at, texts.slice(at, end - at)
+        pa.default_memory_pool().release_unused()
         at = end
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from loglens.llm.common import kept
 
 CACHED_CHUNKS = 1_200_000
+BATCH_CHUNKS = 4096
 # Closing marks that are a token run of their own behind a letter.
 _MARKS = ".,;:!?*&%$#"
 _ACCENTED = "".join(map(chr, [*range(0xDF, 0xF7), *range(0xF8, 0x100)]))
@@ -45,8 +46,10 @@ class Encoder:
                 known[t] = np.array([x.id for x in found], "<u4").tobytes()
             else:
                 rest.append(t)
-        for t, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            known[t] = np.array(e.ids, "<u4").tobytes()
+        for i in range(0, len(rest), BATCH_CHUNKS):  # an encoding is far larger than its ids
+            batch = rest[i : i + BATCH_CHUNKS]
+            for t, e in zip(batch, self.tokenizer.encode_batch_fast(batch, add_special_tokens=False)):
+                known[t] = np.array(e.ids, "<u4").tobytes()
 
     def _chunks(self, chunks: list[str]) -> list[bytes]:
         """Ids of each distinct chunk; marks behind its last letter are looked up apart."""
