@@ -60,26 +60,26 @@ def tagged_rows(
     m1 = F.when(w1 & t.isNotNull() & lvl.isNotNull(), _row("mode1", lvl, F.when((t > s) & (t < e) & hit, uid), None))
     m2 = F.when(
         w2 & (lvl == "ERROR") & t.isNotNull() & hit,
-        _row("mode2", interval_label(shifted_start(t, s, w), w), uid, None),
+        _row("mode2", shifted_start(t, s, w), uid, None),
     )
     m4 = F.when(w4 & lvl.isNotNull() & hit, _row("mode4", lvl, None, F.length("payload").cast("long")))
-    toks = tokens_of(F.col("line"))
-    m3 = F.filter(
-        F.transform(
-            toks,
-            lambda tok, i: F.when(
-                w3 & tok.isin(*words),
-                _row("mode3", tok, F.struct(F.col(key).cast("long").alias("id"), (i + 1).cast("int").alias("pos")), None),
-            ),
+    m3 = F.transform(
+        F.filter(tokens_of(F.col("line")), lambda tok: w3 & tok.isin(*words)),
+        lambda tok, i: _row(
+            "mode3", tok, F.struct(F.col(key).cast("long").alias("id"), (i + 1).cast("int").alias("pos")), None
         ),
-        lambda r: r.isNotNull(),
     )
     tagged = F.concat(F.filter(F.array(m1, m2, m4), lambda r: r.isNotNull()), m3)
     return logs.select(*group, F.explode(tagged).alias("r")).select(*group, "r.*")
 
 
-def aggregate_tagged(rows: DataFrame, group=()) -> DataFrame:
-    """``(group..., report, key, value)``: distinct lines, or mode 4's maximum."""
+def aggregate_tagged(rows: DataFrame, width_ms, group=()) -> DataFrame:
+    """``(group..., report, key, value)``: distinct lines, or mode 4's maximum.
+
+    ``width_ms`` is mode 2's interval length, a number or a column of the group.
+    """
     agg = rows.groupBy(*group, "report", "key").agg(F.count_distinct("uid").alias("n"), F.max("len").alias("max_len"))
     value = F.when(F.col("report") == "mode4", F.col("max_len")).otherwise(F.col("n")).cast("long")
-    return agg.select(*group, "report", "key", value.alias("value"))
+    label = interval_label(F.col("key").try_cast("int"), width_ms)
+    name = F.when(F.col("report") == "mode2", label).otherwise(F.col("key"))
+    return agg.select(*group, "report", name.alias("key"), value.alias("value"))

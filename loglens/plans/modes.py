@@ -101,7 +101,7 @@ def all_reports(logs: DataFrame, params: ReportParams = SHIPPED, key: str = "lin
     takes mode 4's maximum, so the lines are scanned and shuffled once.
     """
     rows = tagged_rows(logs, params.pattern, params.start_ms, params.end_ms, params.width_ms, key=key)
-    return aggregate_tagged(rows)
+    return aggregate_tagged(rows, params.width_ms)
 
 
 def write_reports_by_mode(combined: DataFrame, root: str) -> None:

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.multi import aggregate_tagged, tagged_rows
@@ -37,19 +37,14 @@ def _parent(path_col):
     return F.regexp_extract(path_col, r"^(.*/)[^/]*$", 1)
 
 
-def matched_files(requests: DataFrame, files: DataFrame) -> DataFrame:
-    """``(request_id, file_id)`` for every catalogued file a request's input names.
+def named_files(files: DataFrame) -> DataFrame:
+    """``(input_path, file_id)``: the inputs that name a file, its own path and its folder's ``/*``.
 
-    Exact paths and ``folder/*`` inputs are both equi-joins (on the path, and
-    on the file's parent folder), so no request is compared with every file.
+    At most two rows per file, so requests find their files by an equi-join.
     """
-    f = files.select("file_id", "path", _parent(F.col("path")).alias("parent"))
-    exact = requests.join(f, requests["input_path"] == f["path"]).select("request_id", "file_id")
-    globbed = requests.where(F.col("input_path").endswith("/*")).withColumn(
-        "prefix", F.expr("substring(input_path, 1, length(input_path) - 1)")
-    )
-    folder = globbed.join(f, globbed["prefix"] == f["parent"]).select("request_id", "file_id")
-    return exact.unionByName(folder).distinct()
+    parent = _parent(F.col("path"))
+    inputs = F.array("path", F.when(parent != "", F.concat(parent, F.lit("*"))))
+    return files.select(F.explode(inputs).alias("input_path"), "file_id").distinct()
 
 
 def lines_per_file(lines: DataFrame) -> DataFrame:
@@ -76,14 +71,14 @@ def resolved_requests(requests: DataFrame, configs: DataFrame) -> DataFrame:
 def request_statuses(requests: DataFrame, configs: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
     """``request_id, status, files, lines_in`` plus the resolved parameters."""
     req = resolved_requests(requests, configs)
-    m = matched_files(requests.select("request_id", "input_path"), files)
-    wanted = lines.join(m.select("file_id").distinct(), "file_id", "left_semi")
-    per_req = (
-        m.join(lines_per_file(wanted), "file_id", "left")
-        .groupBy("request_id")
+    named = named_files(files).join(requests.select("input_path").distinct(), "input_path")
+    wanted = lines.join(named.select("file_id").distinct(), "file_id", "left_semi")
+    per_input = (
+        named.join(lines_per_file(wanted), "file_id", "left")
+        .groupBy("input_path")
         .agg(F.count("file_id").alias("files"), F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines_in"))
     )
-    req = req.join(per_req, "request_id", "left")
+    req = req.join(per_input, "input_path", "left")
     mode_ok = F.col("mode").isNotNull() & F.col("mode").isin(*MODES)
     candidate = mode_ok & F.col("valid")
     has_input = F.coalesce(F.col("files"), F.lit(0)) > 0
@@ -105,6 +100,7 @@ def request_statuses(requests: DataFrame, configs: DataFrame, files: DataFrame,
         F.when(ran, F.col("files")).cast("long").alias("files"),
         F.when(ran, F.col("lines_in")).cast("long").alias("lines_in"),
         "mode",
+        "input_path",
         "output_path",
         "requested_at",
         "pattern",
@@ -115,42 +111,53 @@ def request_statuses(requests: DataFrame, configs: DataFrame, files: DataFrame,
     )
 
 
-def request_report_rows(statuses: DataFrame, files: DataFrame, lines: DataFrame, requests: DataFrame) -> DataFrame:
-    """``request_id, key, value`` for every ran request, in one pass.
+def _settings() -> Column:
+    """The parameters a request's mode uses; the others get one fixed value."""
+    mode = F.col("mode")
+    return F.struct(
+        "mode",
+        F.when(mode != "3", F.col("pattern")).otherwise(F.lit("")).alias("pattern"),
+        F.when(mode.isin("1", "2"), F.col("start_ms")).otherwise(F.lit(0)).alias("start_ms"),
+        F.when(mode == "1", F.col("end_ms")).otherwise(F.lit(0)).alias("end_ms"),
+        F.when(mode == "2", F.col("interval_minutes")).otherwise(F.lit(1)).alias("minutes"),
+    )
+
+
+def request_report_rows(statuses: DataFrame, files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``request_id, report, key, value`` for every ran request.
 
-    Lines of matched files are joined to the (request, file) pairs, so each
-    line is evaluated once per request reading it, under that request's own
-    mode and parameters; one aggregation finishes all reports.
+    Requests share their work: each file is reported once per distinct mode and
+    parameters that any request wants of it, those small rows are summed (mode
+    4: their maximum taken) per input, and requests pick up their input's rows.
     """
-    ran = statuses.where(F.col("status") == "ran").select(
-        "request_id", "mode", "pattern", "interval_minutes", "start_ms", "end_ms"
-    )
+    ran = statuses.where(F.col("status") == "ran").select("request_id", "input_path", _settings().alias("job"))
     # Patterns come from the hand-typed parameter sets, so they are few: each
-    # line is tested once per distinct pattern with a literal (compiled once
-    # per task), and a request picks its own result by index.
-    patterns = sorted(r["pattern"] for r in ran.select("pattern").distinct().collect())
-    index = F.create_map(*[x for i, p in enumerate(patterns) for x in (F.lit(p), F.lit(i + 1))]) if patterns else None
-    pairs = matched_files(requests.select("request_id", "input_path"), files).join(ran, "request_id")
-    if index is not None:
-        pairs = pairs.withColumn("pattern_no", index[F.col("pattern")])
-    else:
-        pairs = pairs.withColumn("pattern_no", F.lit(1))
+    # line is tested once per distinct pattern with a literal, compiled once per task.
+    patterns = sorted(r["pattern"] for r in ran.select("job.pattern").distinct().collect()) or [""]
+    number = F.create_map(*[x for i, p in enumerate(patterns) for x in (F.lit(p), F.lit(i + 1))])
+    wanted = named_files(files).join(ran.select("input_path", "job").distinct(), "input_path")
+    per_file = wanted.select("file_id", "job").distinct()
     logs = with_fields(lines.select("line_id", "file_id", "line"))
-    logs = logs.join(pairs.select("file_id").distinct(), "file_id", "left_semi")
-    logs = logs.withColumn("hits", F.array(*[matches(p) for p in patterns]) if patterns else F.array())
-    joined = logs.join(pairs, "file_id")
-    want = tuple(F.col("mode") == m for m in MODES)
+    logs = logs.join(per_file.select("file_id").distinct(), "file_id", "left_semi")
+    logs = logs.withColumn("hits", F.array(*[matches(p) for p in patterns]))
+    width = F.col("job.minutes") * 60_000
     rows = tagged_rows(
-        joined,
-        F.col("pattern"),
-        F.col("start_ms"),
-        F.col("end_ms"),
-        F.col("interval_minutes") * 60_000,
-        want=want,
-        group=("request_id",),
-        hit=F.element_at(F.col("hits"), F.col("pattern_no")),
+        logs.join(per_file, "file_id"),
+        F.col("job.pattern"),
+        F.col("job.start_ms"),
+        F.col("job.end_ms"),
+        width,
+        want=tuple(F.col("job.mode") == m for m in MODES),
+        group=("file_id", "job"),
+        hit=F.element_at("hits", number[F.col("job.pattern")]),
+    )
+    value = F.when(F.col("report") == "mode4", F.max("value")).otherwise(F.sum("value"))
+    per_input = (
+        wanted.join(aggregate_tagged(rows, width, ("file_id", "job")), ["file_id", "job"])
+        .groupBy("input_path", "job", "report", "key")
+        .agg(value.alias("value"))
     )
-    return aggregate_tagged(rows, ("request_id",)).select("request_id", "report", "key", "value")
+    return ran.join(per_input, ["input_path", "job"]).select("request_id", "report", "key", "value")
 
 
 def _tables(spark, tables_dir):
@@ -166,20 +173,29 @@ def write_request_folders(statuses: DataFrame, root: str, mode: str = "append")
     ).write.mode(mode).parquet(f"{root}/_folders")
 
 
-def write_request_reports(rows: DataFrame, root: str) -> None:
-    """One folder per request below ``root``: ``request_id=<id>``, headerless,
-    tab-separated for modes 1 and 4 and comma-separated for 2 and 3."""
-    for seps, modes in (("\t", ("mode1", "mode4")), (",", ("mode2", "mode3"))):
-        part = rows.where(F.col("report").isin(*modes)).select("request_id", "key", "value")
-        part.repartition("request_id").sortWithinPartitions("request_id", "key").write.mode("append").options(
-            **csv_options(seps)
-        ).partitionBy("request_id").csv(root)
+def write_request_reports(statuses: DataFrame, rows: DataFrame, root: str) -> None:
+    """One folder per ran request below ``root``: ``request_id=<id>``, headerless,
+    tab-separated for modes 1 and 4 and comma-separated for 2 and 3.
 
-
-def write_empty_reports(statuses: DataFrame, rows: DataFrame, root: str) -> None:
-    """A folder with one blank line, read back as no rows, for each ran request without report rows."""
-    empty = statuses.where(F.col("status") == "ran").select("request_id").join(rows, "request_id", "left_anti")
-    empty.withColumn("value", F.lit("")).write.mode("append").partitionBy("request_id").text(root)
+    A folder holds ``num_reducers`` files.  One without rows has a blank line,
+    which reads back as no rows.  ``rows`` should be stored: it is read three times.
+    """
+    ran = statuses.where(F.col("status") == "ran").select("request_id", F.col("num_reducers").cast("long").alias("n"))
+    most = ran.agg(F.max("n")).first()[0] or 1
+    tasks = max(most, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # A task writes one file per folder, so a folder's files go to different tasks.
+    task = F.pmod(F.pmod(F.xxhash64("request_id"), F.lit(tasks)) + F.col("file_no"), F.lit(tasks)).cast("int")
+    placed = rows.join(ran, "request_id").withColumn("file_no", F.pmod(F.xxhash64("key"), F.col("n")))
+    by_length = F.when(F.col("report") == "mode3", F.octet_length("key")).otherwise(F.lit(0))
+    for separator, modes in (("\t", ("mode1", "mode4")), (",", ("mode2", "mode3"))):
+        part = placed.where(F.col("report").isin(*modes)).repartitionById(tasks, task)
+        part = part.sortWithinPartitions("request_id", by_length, F.col("key").cast("binary"))
+        part.select("request_id", "key", "value").write.mode("append").options(**csv_options(separator)).partitionBy(
+            "request_id"
+        ).csv(root)
+    numbers = ran.select("request_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("file_no"))
+    empty = numbers.join(placed, ["request_id", "file_no"], "left_anti").repartitionById(tasks, task)
+    empty.select("request_id", F.lit("").alias("value")).write.mode("append").partitionBy("request_id").text(root)
 
 
 def _run_requests(spark: SparkSession, tables_dir: str, out: str | None) -> tuple[DataFrame, DataFrame]:
@@ -189,9 +205,8 @@ def _run_requests(spark: SparkSession, tables_dir: str, out: str | None) -> tupl
     statuses = request_statuses(requests, configs, files, lines).checkpoint(eager=True)
     root = f"{out or fresh_path(spark, 'requests')}/reports"
     write_request_folders(statuses, root, "errorifexists")  # first: refuses a folder in use
-    rows = request_report_rows(statuses, files, lines, requests).checkpoint(eager=True)
-    write_request_reports(rows, root)
-    write_empty_reports(statuses, rows, root)
+    rows = request_report_rows(statuses, files, lines).checkpoint(eager=True)
+    write_request_reports(statuses, rows, root)
     return statuses, rows
 
 
@@ -232,13 +247,14 @@ def run_requests(spark: SparkSession, tables_dir: str, root: str, stop_after_bat
     if manifest is not None:
         todo = todo.join(manifest.select("request_id"), "request_id", "left_anti")
     todo = todo.withColumn("batch_day", F.to_date("requested_at"))
+    rows = request_report_rows(todo, files, lines).checkpoint(eager=True)  # for all batches at once
     days = [r["batch_day"] for r in todo.select("batch_day").distinct().orderBy("batch_day").collect()]
     for i, day in enumerate(days):
         if stop_after_batches is not None and i >= stop_after_batches:
             break
         batch = todo.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
         attempt = uuid.uuid4().hex
-        write_request_reports(request_report_rows(batch, files, lines, requests), f"{root}/reports/attempt={attempt}")
+        write_request_reports(batch, rows.join(batch, "request_id", "left_semi"), f"{root}/reports/attempt={attempt}")
         write_request_folders(batch, f"{root}/reports/attempt={attempt}")
         batch.select("request_id", "status", "files", "lines_in", F.lit(attempt).alias("attempt")).write.mode(
             "append"
