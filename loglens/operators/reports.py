@@ -178,12 +178,14 @@ def order_report(df: DataFrame, key: str = "level", by: str = "length") -> DataF
 
 
 def match_rate_by_level(logs: DataFrame, pattern: str = DEFAULT_PATTERN, key: str | None = "line_id") -> DataFrame:
-    """Per level, all lines and the matching ones, at any time of day."""
-    return (
-        logs.where(F.col("level").isNotNull())
-        .groupBy("level")
-        .agg(count_lines(key).alias("lines"), count_lines(key, matches(pattern)).alias("matching"))
-    )
+    """Per level, all lines and the matching ones, at any time of day.
+
+    Copies are dropped once for both counts, on three narrow columns.
+    """
+    rows = logs.where(F.col("level").isNotNull()).select(*([key] if key else []), "level", matches(pattern).alias("hit"))
+    if key:
+        rows = rows.distinct()
+    return rows.groupBy("level").agg(F.count(F.lit(1)).alias("lines"), F.count_if("hit").alias("matching"))
 
 
 def nonstandard_level_values(logs: DataFrame, key: str | None = "line_id") -> DataFrame:
