@@ -189,3 +189,17 @@ def test_every_ran_request_has_a_folder_that_is_never_written_twice(spark, tmp_p
     with pytest.raises(AnalysisException):
         RQ.requested_job_runs(spark, d, out)
     assert spark.read.csv(f"{out}/reports/request_id=*").count() == len(rows)
+
+
+def test_a_report_folder_has_as_many_files_as_asked_for(spark, tmp_path):
+    out = str(tmp_path / "runs")
+    spark.createDataFrame(
+        [(1, "ran", "3", 3), (2, "ran", "1", 5), (3, "no_input", "1", 2)],
+        "request_id long, status string, mode string, num_reducers int",
+    ).createOrReplaceTempView("settled")
+    rows = [(1, "mode3", k, 1) for k in ("INFO", "WARN", "DEBUG", "ERROR")]
+    rows = spark.createDataFrame(rows, "request_id long, report string, key string, value long")
+    RQ.write_request_reports(spark.table("settled"), rows, out)
+    files = {p.name: len(list(p.glob("part-*"))) for p in (tmp_path / "runs").glob("request_id=*")}
+    assert files == {"request_id=1": 3, "request_id=2": 5}
+    assert spark.read.csv(f"{out}/request_id=*").count() == 4
