@@ -18,6 +18,7 @@ from loglens.llm.near_dedup import near_duplicates
 from loglens.llm.packing import pack_documents
 
 LEAST_SCORE = 0.5
+SIMILAR_PERCENT = 80  # of two documents' shingles together, the share that makes them near copies
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    return _without(docs, near_duplicates(docs, SIMILAR_PERCENT).filter("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

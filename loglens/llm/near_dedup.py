@@ -7,8 +7,8 @@ agree in a register about as often as they overlap.
 
 1. Documents with equal sets form one class; its smallest id stands for it.
 2. Classes that agree in all registers of a band fall into one candidate group
-   (a chain of shared bands counts), with bands chosen so that a pair at the
-   threshold is missed about once in 100,000.
+   (a chain of shared bands counts), with number and width of the bands derived
+   from the threshold so that a pair at it is missed less than once in 80,000.
 3. Inside a group every pair that may still join two components is judged: first
    by the likelihood of its register comparisons, then by its full sets.  Linked
    documents are not compared with each other again, so a group of many similar
@@ -33,10 +33,28 @@ from loglens.llm.hashing import U, buffers, mix, slices, window_hashes, word_has
 
 SHINGLE_WORDS = 5
 PERCENT = 85  # least intersection, in percent of the union
-BANDS, BAND_REGISTERS = 24, 6
+MISSED = 1.2e-5  # largest chance that a pair at the threshold shares no band
+MOST_REGISTERS = 150
 SCALE = 1.02  # ratio of neighbouring register values
 CHUNK_DOCS, CHUNK_SHINGLES = 4096, 4_000_000
-_FACTORS = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, BANDS * BAND_REGISTERS, dtype=U) * U(2) + U(1)
+
+
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands and registers in each: the widest bands that ``MOST_REGISTERS`` allow.
+
+    Wide bands bring fewer dissimilar texts together.  Below about 7 percent even
+    bands of one register need more registers than that, and get them.
+    """
+    for width in range(12, 0, -1):
+        same = min((percent / 100) ** width, 1 - 1e-9)
+        bands = math.ceil(math.log(MISSED) / math.log1p(-same))
+        if bands * width <= MOST_REGISTERS:
+            break
+    return bands, width
+
+
+def _factors(n: int) -> np.ndarray:
+    return np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, n, dtype=U) * U(2) + U(1)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]:
@@ -54,13 +72,13 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> list[np.ndarray]
     return out
 
 
-def registers(sets: list[np.ndarray]) -> np.ndarray:
-    """One row of registers per non-empty set."""
+def registers(sets: list[np.ndarray], n: int = MOST_REGISTERS) -> np.ndarray:
+    """One row of ``n`` registers per non-empty set."""
     values = np.concatenate(sets)
     starts = np.cumsum([0, *map(len, sets[:-1])])
-    least = np.empty((len(_FACTORS), len(sets)), U)
+    least = np.empty((n, len(sets)), U)
     with np.errstate(over="ignore"):
-        for i, f in enumerate(_FACTORS):
+        for i, f in enumerate(_factors(n)):
             least[i] = np.minimum.reduceat(values * f, starts)
     exponential = -np.log1p(-(least.T.astype(np.float64) + 1) / 2.0**64 * (1 - 1e-16))
     return np.clip(np.floor(1 - np.log(exponential) / math.log(SCALE)), 0, 65535).astype("<u2")
@@ -132,19 +150,20 @@ def link_group(
     return links
 
 
-def sketch_documents(texts: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit digest of the set, its sketch and band keys."""
+def sketch_documents(texts: DataFrame, percent: int = PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
+    """doc_id, n_shingles, a 128-bit digest of the set, its sketch and the band keys for a threshold."""
+    n_bands, width = banding(percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, part in slices(batch.column("text")):
                 sets = shingle_sets(part, size)
                 full = [s for s in sets if len(s)]
-                values = registers(full) if full else np.zeros((0, len(_FACTORS)), "<u2")
+                values = registers(full, n_bands * width) if full else np.zeros((0, n_bands * width), "<u2")
                 with np.errstate(over="ignore"):
                     bands = [
-                        window_hashes(mix(row.astype(U) + U(1)), BAND_REGISTERS)[::BAND_REGISTERS]
-                        + np.arange(BANDS, dtype=U)
+                        window_hashes(mix(row.astype(U) + U(1)), width)[::width]
+                        + np.arange(n_bands, dtype=U)
                         for row in values
                     ]
                     digests = [(s.sum(dtype=U), mix(s + U(9)).sum(dtype=U)) for s in sets]
@@ -226,7 +245,7 @@ def near_duplicates(
     out; rows that repeat an id are one document and all returned.
     """
     texts = id_and_text(docs).filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    sketches = stored(sketch_documents(texts), "sketches")
+    sketches = stored(sketch_documents(texts, percent), "sketches")
     digest = ["n_shingles", "digest_a", "digest_b"]
     classes = stored(sketches.filter("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("unit")), "classes")
     chosen = stored(

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from loglens.llm import near_dedup
 from loglens.llm.components import components
 from tests.llm.corpus import SCHEMA, frame, odd_rows, prose
@@ -60,6 +61,23 @@ def test_groups(spark, chunk):
     assert len(set(groups)) < len(groups) - 30
 
 
+def test_bands_follow_the_threshold():
+    assert near_dedup.banding(85) == (24, 6)
+    for percent in (30, 50, 70, 80, 85, 95):
+        bands, width = near_dedup.banding(percent)
+        assert (1 - (percent / 100) ** width) ** bands <= 1.2e-5 and bands * width <= 150
+
+
+def test_corpus_keeps_one_of_two_texts_that_share_four_fifths(spark):
+    words = [f"w{k}" for k in range(104)]
+    texts = [" ".join(words), " ".join([*words[:93], *(f"x{k}" for k in range(11))])]
+    one, two = map(shingles, texts)
+    assert 0.80 <= len(one & two) / len(one | two) < 0.85
+    rows = [(k, t, None, None, None, None) for k, t in enumerate(texts)]
+    left = corpus_pipeline.keep_one_of_similar(spark, frame(spark, rows), "")
+    assert [r["doc_id"] for r in left.collect()] == [0]
+
+
 def test_registers_follow_similarity():
     rng = np.random.default_rng(1)
     pool = rng.integers(0, 1 << 63, 3000, dtype=np.uint64) * np.uint64(2)
