@@ -13,8 +13,10 @@ agree in a register about as often as they overlap.
    by the likelihood of its register comparisons, then by its full sets.  Linked
    documents are not compared with each other again, so a group of many similar
    texts costs about one pass per document, not all pairs.
-4. Groups too large for one task are split into chunks that share a few documents;
-   what is not joined to the largest component then meets every chunk in turn.
+4. Groups too large for one task are split into chunks that share a few documents.
+   Between chunks only documents that share a band and are not joined yet can still
+   be linked: their sketches are compared band by band, in blocks of bounded size,
+   and what they leave open is judged by full sets, two blocks at a time.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.common import id_and_text, stored
@@ -107,13 +109,10 @@ def may_link(one: np.ndarray, n: int, others: np.ndarray, sizes: np.ndarray, per
     return (100 * most >= percent - 1e-9) & (logs[1] - logs[0] < 14)
 
 
-def link_group(
-    names: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, asking: np.ndarray, percent: int
-) -> list[tuple[int, int]]:
-    """Links that join what belongs together: at most one per document and component.
+def link_group(names: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that join what belongs together: fewer than there are documents.
 
-    Without any ``asking`` document a search starts anywhere and takes out all
-    that it reaches; otherwise only asking documents look for partners.
+    A search starts anywhere and takes out all that it reaches.
     """
     sizes = np.array(list(map(len, sets)))
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
@@ -133,11 +132,6 @@ def link_group(
         return among[100 * both >= percent * (n + sizes[i] - both)]
 
     links = []
-    if asking.any():
-        everyone = np.arange(len(names))
-        for i in np.flatnonzero(asking):
-            links += [(names[i], names[j]) for j in partners(i, everyone[everyone != i])]
-        return links
     left = np.arange(len(names))
     while len(left):
         found, left = [left[0]], left[1:]
@@ -185,55 +179,118 @@ def sketch_documents(texts: DataFrame, percent: int = PERCENT, size: int = SHING
     )
 
 
-def _link_chunks(rows: DataFrame, percent: int, only_asked: bool = False) -> DataFrame:
-    """Links inside each (unit, chunk) of rows with text, sketch and ``asking``.
+def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list]]:
+    """Neighbouring rows with equal first two columns, and the other columns of each."""
+    current, held = None, []
+    for batch in batches:
+        for a, b, *row in zip(*(c.to_pylist() for c in batch.columns)):
+            if (a, b) != current:
+                if held:
+                    yield current, held
+                current, held = (a, b), []
+            held.append(row)
+    if held:
+        yield current, held
 
-    With ``only_asked``, chunks in which no document asks are passed over.
-    """
+
+def _link_chunks(rows: DataFrame, percent: int) -> DataFrame:
+    """Links inside each (unit, chunk) of rows with text and sketch."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, part in slices(batch.column("text")):
                 sets = pa.array([s.tobytes() for s in shingle_sets(part)], pa.binary())
-                rest = [batch.column(c).slice(at, len(part)) for c in ("unit", "chunks", "doc_id", "sketch", "asking")]
-                yield pa.RecordBatch.from_arrays([*rest, sets], names=["unit", "chunks", "doc_id", "sketch", "asking", "set"])
+                rest = [batch.column(c).slice(at, len(part)) for c in ("unit", "chunks", "doc_id", "sketch")]
+                yield pa.RecordBatch.from_arrays([*rest, sets], names=["unit", "chunks", "doc_id", "sketch", "set"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, held = None, []
-
-        def linked() -> Iterator[pa.RecordBatch]:
-            if len(held) > 1 and (not only_asked or any(row[2] for row in held)):
-                names, sketches, asking, sets = zip(*held)
-                found = link_group(
-                    np.array(names),
-                    [np.frombuffer(s, U) for s in sets],
-                    np.frombuffer(b"".join(sketches), "<u2").reshape(len(held), -1),
-                    np.array(asking),
-                    percent,
-                )
-                if found:
-                    a, b = zip(*found)
-                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
-
-        for batch in batches:
-            for unit, chunk, *row in zip(*(c.to_pylist() for c in batch.columns)):
-                if (unit, chunk) != current:
-                    yield from linked()
-                    current, held = (unit, chunk), []
-                held.append(row)
-        yield from linked()
+        for _, held in _groups(batches):
+            names, sketches, sets = zip(*held)
+            found = link_group(
+                np.array(names),
+                [np.frombuffer(s, U) for s in sets],
+                np.frombuffer(b"".join(sketches), "<u2").reshape(len(held), -1),
+                percent,
+            )
+            if found:
+                a, b = zip(*found)
+                yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return (
-        rows.select("unit", "chunks", "doc_id", "sketch", "asking", "text")
-        .mapInArrow(to_sets, "unit long, chunks array<long>, doc_id long, sketch binary, asking boolean, set binary")
-        .select("unit", F.explode("chunks").alias("chunk"), "doc_id", "sketch", "asking", "set")
+        rows.select("unit", "chunks", "doc_id", "sketch", "text")
+        .mapInArrow(to_sets, "unit long, chunks array<long>, doc_id long, sketch binary, set binary")
+        .select("unit", F.explode("chunks").alias("chunk"), "doc_id", "sketch", "set")
         .repartition(parts, "unit", "chunk")
         .sortWithinPartitions("unit", "chunk")
         .mapInArrow(link, "a long, b long")
     )
 
 
+def _numbered(seed: int, n: Column) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), n)
+
+
+def _open_pairs(docs: DataFrame, keys: DataFrame, percent: int, block_docs: int) -> DataFrame:
+    """Which documents must still be compared: unit, x, y, doc_id for each pair of blocks x <= y.
+
+    ``docs`` has doc_id, unit, component, block, n_shingles and sketch.  Two
+    documents of different components that share a key and are not ruled out by
+    their sketches appear together under their two blocks.
+    """
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shared = stored(docs.select("doc_id", "component").join(keys, "doc_id"), "split-bands")
+    # The largest component of a key is not compared with itself, so only the others multiply.
+    per_key = stored(
+        shared.groupBy("key", "component")
+        .count()
+        .groupBy("key")
+        .agg(F.max_by("component", "count").alias("main"), F.max("count").alias("most"), F.sum("count").alias("all"))
+        .filter("all > most")
+        .select(
+            "key",
+            "main",
+            F.ceil((F.col("all") - F.col("most")) / F.lit(block_docs)).cast("long").alias("n"),
+            F.ceil(F.col("most") / F.lit(block_docs)).cast("long").alias("m"),
+        ),
+        "open-bands",
+    )
+    own = F.when(F.col("component") == F.col("main"), F.col("n") + _numbered(2, F.col("m"))).otherwise(_numbered(2, F.col("n")))
+    last = F.when(F.col("own") < F.col("n"), F.col("n") + F.col("m") - 1).otherwise(F.col("n") - 1)
+    cells = F.transform(
+        F.sequence(F.lit(0).cast("long"), last), lambda k: F.xxhash64(F.least(k, F.col("own")), F.greatest(k, F.col("own")))
+    )
+    placed = shared.join(per_key, "key").withColumn("own", own).select("key", F.explode(cells).alias("cell"), "doc_id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, held in _groups(batches):
+            names, units, joined, blocks, sizes, sketches = zip(*held)
+            names, joined, sizes = np.array(names), np.array(joined), np.array(sizes)
+            values = np.frombuffer(b"".join(sketches), "<u2").reshape(len(held), -1)
+            blocks, codes = np.unique(np.array(blocks), return_inverse=True)
+            meets = np.zeros((len(held), len(blocks)), bool)
+            for i in range(len(held) - 1):
+                among = i + 1 + np.flatnonzero(joined[i + 1 :] != joined[i])
+                if len(among):
+                    among = among[may_link(values[i], sizes[i], values[among], sizes[among], percent)]
+                    meets[i, codes[among]] = True
+                    meets[among, codes[i]] = True
+            doc, other = np.nonzero(meets)
+            if len(doc):
+                one, two = blocks[codes[doc]], blocks[other]
+                columns = [np.full(len(doc), units[0]), np.minimum(one, two), np.maximum(one, two), names[doc]]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["unit", "x", "y", "doc_id"])
+
+    return (
+        placed.join(docs, "doc_id")
+        .select("key", "cell", "doc_id", "unit", "component", "block", "n_shingles", "sketch")
+        .repartition(parts, "key", "cell")
+        .sortWithinPartitions("key", "cell")
+        .mapInArrow(compare, "unit long, x long, y long, doc_id long")
+        .distinct()
+    )
+
+
 def near_duplicates(
     docs: DataFrame, percent: int = PERCENT, chunk_docs: int = CHUNK_DOCS, chunk_shingles: int = CHUNK_SHINGLES
 ) -> DataFrame:
@@ -263,22 +320,20 @@ def near_duplicates(
     # Chunks by number and size of documents; about 16 documents lie in all chunks of a group.
     chunks = F.greatest(
         F.ceil(F.col("docs") / F.lit(chunk_docs)), F.ceil(F.col("shingles") / F.lit(chunk_shingles)), F.lit(1)
-    )
+    ).cast("long")
+    counts = [F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles")]
     sizes = stored(
-        members.groupBy("unit")
-        .agg(F.count(F.lit(1)).alias("docs"), F.sum("n_shingles").alias("shingles"))
-        .select("unit", "docs", chunks.cast("long").alias("n")),
-        "groups",
+        members.groupBy("unit").agg(*counts).select("unit", "docs", chunks.alias("n")), "groups"
     )
     everywhere = F.sequence(F.lit(0).cast("long"), F.col("n") - 1)
     common = (F.col("n") > 1) & (F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.col("docs")) < 16)
     placed = members.join(sizes, "unit").select(
         "doc_id",
         "unit",
+        "n_shingles",
         "sketch",
         "n",
         F.when(common, everywhere).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), F.col("n")))).alias("chunks"),
-        F.lit(False).alias("asking"),
     )
     links = stored(_link_chunks(placed.join(texts, "doc_id"), percent), "verified")
     found = stored(components(links), "components")
@@ -289,15 +344,22 @@ def near_duplicates(
         largest = (
             split.groupBy("unit", "component").count().groupBy("unit").agg(F.max_by("component", "count").alias("largest"))
         )
-        open_docs = F.col("component") != F.col("largest")
-        again = split.join(stored(largest, "largest"), "unit").select(
-            "doc_id",
-            "unit",
-            "sketch",
-            F.when(open_docs, everywhere).otherwise(F.slice("chunks", 1, 1)).alias("chunks"),
-            open_docs.alias("asking"),
+        split = stored(
+            split.join(largest, "unit").withColumn("open", F.col("component") != F.col("largest")), "open-documents"
+        )
+        # Documents outside the largest component have blocks of their own, with numbers below 0.
+        blocks = split.groupBy("unit", "open").agg(*counts).select("unit", "open", chunks.alias("blocks"))
+        number = _numbered(3, F.col("blocks"))
+        split = stored(
+            split.join(blocks, ["unit", "open"]).select(
+                "doc_id", "unit", "component", F.when(F.col("open"), -1 - number).otherwise(number).alias("block"), "n_shingles", "sketch"
+            ),
+            "blocks",
         )
-        more = _link_chunks(again.join(texts, "doc_id"), percent, only_asked=True)
+        pairs = _open_pairs(split, keys, percent, chunk_docs)
+        again = pairs.groupBy("doc_id", "unit").agg(F.collect_set(F.xxhash64("x", "y")).alias("chunks"))
+        again = stored(again, "open-pairs").join(split.select("doc_id", "sketch"), "doc_id")
+        more = _link_chunks(again.join(texts, "doc_id"), percent)
         found = stored(components(links.unionByName(more)), "components")
 
     units = classes.join(found.withColumnRenamed("node", "unit"), "unit", "left").select(

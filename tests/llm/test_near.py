@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from loglens.llm import near_dedup
@@ -61,6 +62,25 @@ def test_groups(spark, chunk):
     assert len(set(groups)) < len(groups) - 30
 
 
+def test_tasks_stay_small_where_similar_texts_are_not_linked(spark, monkeypatch):
+    """120 made-up pages of one template, 60 percent alike, and copies of two of them with one word changed."""
+    head = [f"t{k}" for k in range(225)]
+    pages = [[*head, *(f"p{i}x{k}" for k in range(75))] for i in range(120)]
+    pages += [[*pages[3][:-1], "end"], [*pages[70][:-1], "end"]]
+    rows = [(i, " ".join(w), None, None, None, None) for i, w in enumerate(pages)]
+    largest, link = [], near_dedup._link_chunks
+
+    def watched(docs, *args, **more):
+        sizes = docs.select("unit", F.explode("chunks").alias("chunk")).groupBy("unit", "chunk").count()
+        largest.append(sizes.agg(F.max("count")).first()[0])
+        return link(docs, *args, **more)
+
+    monkeypatch.setattr(near_dedup, "_link_chunks", watched)
+    got = near_dedup.near_duplicates(frame(spark, rows), chunk_docs=12).collect()
+    assert {r[0]: tuple(r[1:]) for r in got} == brute(rows)
+    assert len(largest) == 2 and all((n or 0) <= 60 for n in largest)
+
+
 def test_bands_follow_the_threshold():
     assert near_dedup.banding(85) == (24, 6)
     for percent in (30, 50, 70, 80, 85, 95):
