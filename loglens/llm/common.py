@@ -5,6 +5,9 @@ from __future__ import annotations
 import ctypes
 import gc
 import string
+import sys
+import threading
+import time
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -16,6 +19,7 @@ from loglens.session import fresh_path
 _OTHER_ASCII = "".join(chr(c) for c in range(128) if not chr(c).isalnum())
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BROADCAST_ROWS = 1_000_000
+IDLE_SECONDS = 4
 
 
 def words(text: Column | str) -> Column:
@@ -68,6 +72,7 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 
 _kept: dict = {}
+_watch: threading.Thread | None = None
 
 
 def _give_back_memory() -> None:
@@ -79,14 +84,32 @@ def _give_back_memory() -> None:
         trim(0)
 
 
+def _forget_when_idle() -> None:
+    """Drop the kept values once no running task has held one for a few seconds."""
+    idle = 0
+    while idle < IDLE_SECONDS:
+        time.sleep(1)
+        # Besides a task: the two containers, the loop's name and the call itself.
+        used = any(sys.getrefcount(value) > 4 for value in list(_kept.values()))
+        idle = 0 if used else idle + 1
+    _kept.clear()
+    _give_back_memory()
+
+
 def kept(key, build: Callable):
     """What ``build()`` returns, kept between the tasks of one Python worker.
 
     Only the last key's value stays, so the caches of several operators never
     lie in a worker's memory together, nor does what an earlier one has freed.
+    A worker without tasks gives the memory back soon, for steps that run without Python.
     """
-    if key not in _kept:
+    global _watch
+    value = _kept.get(key)
+    if value is None:
         _kept.clear()
         _give_back_memory()
-        _kept[key] = build()
-    return _kept[key]
+        value = _kept[key] = build()
+    if not (_watch and _watch.is_alive()):
+        _watch = threading.Thread(target=_forget_when_idle, daemon=True)
+        _watch.start()
+    return value

@@ -15,6 +15,8 @@ from loglens.llm.near_dedup import near_duplicates
 from loglens.llm.packing import pack_documents
 from loglens.llm.sharding import assign_shards
 from loglens.llm.substring_dedup import drop_repeated_passages
+from loglens.llm.token_alignment import align_tokenizers, score_links
+from loglens.llm.url_filter import judge_urls
 from loglens.session import fresh_path
 
 
@@ -76,3 +78,18 @@ def write_token_files(spark: SparkSession, tables: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents with nearly the same word shingles, and which one stays."""
     return near_duplicates(documents(spark, tables))
+
+
+def compare_tokenizers(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document, as a digest of the groups."""
+    aligned = align_tokenizers(documents(spark, tables))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "token-alignment")
+    return score_links(kept).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def filter_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by the words in it."""
+    return judge_urls(spark.read.parquet(f"{tables.rstrip('/')}/pages.parquet"))
