@@ -65,11 +65,11 @@ def rollover_days(
     )
     if per_file is not None:
         chunks = chunks.join(per_file.withColumnRenamed("file_id", "_file"), "_file")
-    out = _join_chunks(local, chunks)
+    out = join_chunks(local, chunks)
     return out.withColumn("k", (F.col("base") + F.col("local_k")).cast("int")).drop("jump", "local_k", "base")
 
 
-def _join_chunks(lines: DataFrame, chunks: DataFrame) -> DataFrame:
+def join_chunks(lines: DataFrame, chunks: DataFrame) -> DataFrame:
     """Join per-chunk rows (``_file``, ``_chunk``) back to the lines.
 
     Null-safe keys keep the optimizer from inferring a not-null filter for
@@ -149,7 +149,7 @@ def runs_in_file_order(lines: DataFrame, flag: str, chunk_bytes: int = DEFAULT_C
         F.col("chunk").alias("_chunk"),
         F.lag("chunk").over(Window.partitionBy("file_id").orderBy("chunk")).alias("prev_chunk"),
     )
-    edge = _join_chunks(local.where((F.col("at_begin") == 1) | (F.col("at_end") == 1)), chunks)
+    edge = join_chunks(local.where((F.col("at_begin") == 1) | (F.col("at_end") == 1)), chunks)
     we = Window.partitionBy("file_id").orderBy("chunk", "run_no")
     p = F.lag(F.struct("chunk", "at_end")).over(we)
     joins_prev = (F.col("at_begin") == 1) & p.isNotNull() & (p["at_end"] == 1) & (p["chunk"] == F.col("prev_chunk"))
