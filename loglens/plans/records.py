@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.traces import EXCEPTION_LINE, FRAME_LINE, stack_signature
 from loglens.operators.dating import dated_lines
 from loglens.operators.filters import is_level, matches
 from loglens.operators.ordered import DEFAULT_CHUNK_BYTES
+from loglens.operators.ranges import in_ranges, numbered
 from loglens.operators.records import assemble_records, excerpts
 from loglens.params import SHIPPED
 from loglens.plans.lines import fields, log_lines
-from loglens.plans.sql import DATED_LINES_SQL, PARSED_LINES_SQL
+from loglens.plans.sql import DATED_LINES_SQL, MIDNIGHT_ROLLOVER_SQL, PARSED_LINES_SQL
 from loglens.session import fresh_path
 from loglens.sources.tables import read_table, saved
 
@@ -38,23 +40,6 @@ def dated_records(spark: SparkSession, tables_dir: str, chunk_bytes: int = DEFAU
     return dated_lines(records, files, ("text",), chunk_bytes, file_cols=("host_id",))
 
 
-def number_in_order(rows: DataFrame, group: str, order: tuple[str, ...], name: str) -> DataFrame:
-    """Stored ``rows`` with ``position`` 1, 2, ... inside each ``group``, without holding one in a task.
-
-    Rows are sorted in ranges and written with their place in the range; the numbers of
-    rows that a group has in earlier ranges, a small table, make it a place in the group.
-    """
-    ranged = rows.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
-    # The id counts up within a partition, in the order of its rows.
-    ranged = saved(ranged.withColumn("place", F.monotonically_increasing_id()), name)
-    ranged = ranged.withColumn("range", F.shiftright("place", 33))
-    sizes = ranged.groupBy(group, "range").agg(F.count(F.lit(1)).alias("rows"), F.min("place").alias("first"))
-    earlier = F.sum("rows").over(Window.partitionBy(group).orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
-    sizes = sizes.select(group, "range", (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift"))
-    numbered = ranged.join(sizes, [group, "range"])
-    return numbered.withColumn("position", F.col("place") + F.col("shift")).drop("place", "range", "shift")
-
-
 def merged_cluster_timeline(
     spark: SparkSession, tables_dir: str, chunk_bytes: int = DEFAULT_CHUNK_BYTES, out: str | None = None
 ) -> DataFrame:
@@ -66,13 +51,36 @@ def merged_cluster_timeline(
     clusters = read_table(spark, tables_dir, "hosts").select("host_id", "cluster")
     records = dated_records(spark, tables_dir, chunk_bytes).select("file_id", "byte_offset", "line_id", "event_ts", "text", "host_id")
     rows = records.join(clusters, "host_id").drop("host_id")
-    numbered = number_in_order(rows, "cluster", ("event_ts", "file_id", "byte_offset", "line_id"), "cluster-records")
-    timeline = saved(numbered.select("cluster", "position", "line_id", "event_ts", "text"), "cluster-timeline")
+    ranged = in_ranges(rows, "cluster", ("event_ts", "file_id", "byte_offset", "line_id"), "cluster-records")
+    timeline = saved(numbered(ranged, "cluster").select("cluster", "position", "line_id", "event_ts", "text"), "cluster-timeline")
     logs = timeline.repartitionByRange("cluster", "position").sortWithinPartitions("cluster", "position").select("cluster", "text")
     logs.write.partitionBy("cluster").text(out or fresh_path(spark, "cluster-logs"))
     return timeline
 
 
+def exception_groups(spark: SparkSession, tables_dir: str, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Exceptions with the same types and methods in their stack traces: how often, on how many hosts, since when."""
+    records = assemble_records(log_lines(spark, tables_dir), chunk_bytes).withColumn("signature", stack_signature("text"))
+    records = saved(records.select("line_id", "file_id", "byte_offset", "time_ms", "signature"), "exceptions")
+    files = read_table(spark, tables_dir, "log_files")
+    # Records without an exception still tell where midnights lie.
+    dated = dated_lines(records, files, ("signature",), chunk_bytes).where("signature is not null")
+    found = records.where("signature is not null").join(dated.select("line_id", "event_ts"), "line_id", "left")
+    per_file = found.groupBy("signature", "file_id").agg(
+        F.count(F.lit(1)).alias("records"), F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts")
+    )
+    return (
+        per_file.join(files.select("file_id", "host_id"), "file_id", "left")
+        .groupBy("signature")
+        .agg(
+            F.sum("records").alias("records"),
+            F.count_distinct("host_id").alias("hosts"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+        )
+    )
+
+
 # What the jobs return, stated over the tables; tests compare the two.
 LOG_RECORDS_SQL = (
     PARSED_LINES_SQL
@@ -103,3 +111,14 @@ DATED_RECORDS_SQL = f"({LOG_RECORDS_SQL} SELECT * FROM r) AS r JOIN ({DATED_LINE
 CLUSTER_TIMELINE_SQL = f"""SELECT cluster, row_number() OVER (
     PARTITION BY cluster ORDER BY event_ts, file_id, byte_offset, line_id) AS position, line_id, event_ts, text
 FROM {DATED_RECORDS_SQL} JOIN log_files USING (file_id) JOIN hosts USING (host_id)"""
+
+STACK_SIGNATURES_SQL = rf"""{LOG_RECORDS_SQL}, u AS (
+  SELECT line_id, unnest(string_split(text, chr(10))) AS line, generate_subscripts(string_split(text, chr(10)), 1) AS n FROM r
+), g AS (
+  SELECT line_id, n, regexp_extract(line, '{EXCEPTION_LINE}', 1) AS type, regexp_extract(line, '{FRAME_LINE}', 1) AS method FROM u
+)
+SELECT line_id, string_agg(type || method, ' > ' ORDER BY n) AS signature FROM g
+WHERE type || method <> '' GROUP BY line_id HAVING max(type) <> ''"""
+EXCEPTION_GROUPS_SQL = f"""SELECT signature, count(*) AS records, count(DISTINCT host_id) AS hosts, min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM ({STACK_SIGNATURES_SQL}) AS e JOIN (SELECT DISTINCT line_id, file_id FROM log_lines) USING (line_id)
+LEFT JOIN log_files USING (file_id) LEFT JOIN ({MIDNIGHT_ROLLOVER_SQL}) AS t USING (line_id) GROUP BY signature"""

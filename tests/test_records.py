@@ -14,6 +14,7 @@ from tests.conftest import duck, rows_of_duck, rows_of_spark, tables_dir
 CASES = [
     (R.assemble_log_records, R.ASSEMBLE_RECORDS_SQL),
     (R.error_context_lines, R.ERROR_CONTEXT_SQL),
+    (R.exception_groups, R.EXCEPTION_GROUPS_SQL),
     (R.merged_cluster_timeline, R.CLUSTER_TIMELINE_SQL),
 ]
 
