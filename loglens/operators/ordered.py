@@ -80,6 +80,17 @@ def join_chunks(lines: DataFrame, chunks: DataFrame) -> DataFrame:
     return lines.join(chunks, cond).drop("_file", "_chunk")
 
 
+def on_files(lines: DataFrame, per_file: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """Lines of the files in ``per_file`` (unique ``file_id``) with its columns and their ``chunk``.
+
+    If neither side is small enough to broadcast, lines are dealt out by file and byte
+    range, so a file that holds a large share of them is not joined in one task.
+    """
+    lines = lines.withColumn("chunk", trunc_div(F.col("byte_offset"), chunk_bytes))
+    chunks = lines.select("file_id", "chunk").distinct().join(per_file, "file_id")
+    return lines.join(chunks, ["file_id", "chunk"])
+
+
 def file_gaps(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, key: str = "line_id") -> DataFrame:
     """Per file: lines, gaps, missing_bytes and first_offset.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loglens.functions.clock import interval_label, shifted_start
 from loglens.operators.dating import dated_lines, interval_floor, late_lines
 from loglens.operators.filters import in_window, is_level, matches
-from loglens.operators.ordered import DEFAULT_CHUNK_BYTES, file_gaps, files_to_reship
+from loglens.operators.ordered import DEFAULT_CHUNK_BYTES, file_gaps, files_to_reship, on_files
 from loglens.operators.reports import count_lines
 from loglens.plans.lines import fields, log_lines
 from loglens.params import SHIPPED, ReportParams
@@ -89,7 +89,7 @@ def error_intervals_from_first_entry(
     starts = logs.groupBy("file_id").agg(F.min_by("time_ms", order).alias("s")).where(F.col("s").isNotNull())
     w = minutes * 60_000
     rows = logs.where(is_level("ERROR") & F.col("time_ms").isNotNull() & matches(pattern))
-    rows = rows.select("file_id", "line_id", "time_ms").join(starts, "file_id")
+    rows = on_files(rows.select("file_id", "byte_offset", "line_id", "time_ms"), starts)
     counted = rows.groupBy("file_id", shifted_start("time_ms", F.col("s"), w).alias("start_ms")).agg(
         count_lines("line_id").alias("n")
     )

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.multi import aggregate_tagged, tagged_rows
+from loglens.operators.ordered import on_files
 from loglens.operators.parse import with_fields
 from loglens.plans.configs import resolve_configs, warn_replaced
 from loglens.params import CODE_DEFAULTS
@@ -47,8 +48,11 @@ def named_files(files: DataFrame) -> DataFrame:
     return files.select(F.explode(inputs).alias("input_path"), "file_id").distinct()
 
 
-def lines_per_file(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("file_id").agg(F.count_distinct("line_id").alias("lines"))
+def lines_per_file(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Distinct lines of each file in ``wanted``, counted by byte range first: copies share their offset."""
+    rows = on_files(lines.select("line_id", "file_id", "byte_offset"), wanted)
+    ranges = rows.groupBy("file_id", "chunk").agg(F.count_distinct("line_id").alias("lines"))
+    return ranges.groupBy("file_id").agg(F.sum("lines").alias("lines"))
 
 
 def resolved_requests(requests: DataFrame, configs: DataFrame) -> DataFrame:
@@ -72,9 +76,9 @@ def request_statuses(requests: DataFrame, configs: DataFrame, files: DataFrame,
     """``request_id, status, files, lines_in`` plus the resolved parameters."""
     req = resolved_requests(requests, configs)
     named = named_files(files).join(requests.select("input_path").distinct(), "input_path")
-    wanted = lines.join(named.select("file_id").distinct(), "file_id", "left_semi")
+    wanted = named.select("file_id").distinct()
     per_input = (
-        named.join(lines_per_file(wanted), "file_id", "left")
+        named.join(lines_per_file(lines, wanted), "file_id", "left")
         .groupBy("input_path")
         .agg(F.count("file_id").alias("files"), F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines_in"))
     )
@@ -136,13 +140,12 @@ def request_report_rows(statuses: DataFrame, files: DataFrame, lines: DataFrame)
     patterns = sorted(r["pattern"] for r in ran.select("job.pattern").distinct().collect()) or [""]
     number = F.create_map(*[x for i, p in enumerate(patterns) for x in (F.lit(p), F.lit(i + 1))])
     wanted = named_files(files).join(ran.select("input_path", "job").distinct(), "input_path")
-    per_file = wanted.select("file_id", "job").distinct()
-    logs = with_fields(lines.select("line_id", "file_id", "line"))
-    logs = logs.join(per_file.select("file_id").distinct(), "file_id", "left_semi")
-    logs = logs.withColumn("hits", F.array(*[matches(p) for p in patterns]))
+    jobs = wanted.groupBy("file_id").agg(F.collect_set("job").alias("jobs"))  # a few parameter sets
+    logs = with_fields(on_files(lines.select("line_id", "file_id", "byte_offset", "line"), jobs))
+    logs = logs.withColumn("hits", F.array(*[matches(p) for p in patterns])).withColumn("job", F.explode("jobs"))
     width = F.col("job.minutes") * 60_000
     rows = tagged_rows(
-        logs.join(per_file, "file_id"),
+        logs,
         F.col("job.pattern"),
         F.col("job.start_ms"),
         F.col("job.end_ms"),
@@ -198,26 +201,53 @@ def write_request_reports(statuses: DataFrame, rows: DataFrame, root: str) -> No
     empty.select("request_id", F.lit("").alias("value")).write.mode("append").partitionBy("request_id").text(root)
 
 
-def _run_requests(spark: SparkSession, tables_dir: str, out: str | None) -> tuple[DataFrame, DataFrame]:
+def mark_complete(spark: SparkSession, root: str) -> None:
+    """Leave a ``_SUCCESS`` file in every request's folder below ``root``, once all reports are written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    for row in spark.read.parquet(f"{root}/_folders").select("folder").toLocalIterator():
+        files.create(path(f"{row['folder']}/_SUCCESS"), False).close()
+
+
+def written_reports(spark: SparkSession, root: str) -> DataFrame:
+    """``request_id, report_files, report_rows`` of the folders below ``root``, from the files themselves."""
+    number = F.col("request_id").cast("long").alias("request_id")
+    names = spark.read.format("binaryFile").load(root).select(number, "path")  # lists the files without reading them
+    rows = spark.read.option("lineSep", "\n").text(root).where("value != ''")
+    files = names.groupBy("request_id").agg(F.count(F.lit(1)).cast("int").alias("report_files"))
+    rows = rows.groupBy(number).agg(F.count(F.lit(1)).alias("report_rows"))
+    return files.join(rows, "request_id", "left").fillna(0, ["report_rows"])
+
+
+def _run_requests(spark: SparkSession, tables_dir: str, out: str) -> tuple[DataFrame, DataFrame]:
     """Settle and run all requests below ``out``, which must be new; their statuses and report rows."""
     requests, configs, files, lines = _tables(spark, tables_dir)
     warn_replaced(resolve_configs(configs))
     statuses = request_statuses(requests, configs, files, lines).checkpoint(eager=True)
-    root = f"{out or fresh_path(spark, 'requests')}/reports"
+    root = f"{out}/reports"
     write_request_folders(statuses, root, "errorifexists")  # first: refuses a folder in use
     rows = request_report_rows(statuses, files, lines).checkpoint(eager=True)
     write_request_reports(statuses, rows, root)
+    mark_complete(spark, root)
     return statuses, rows
 
 
 def requested_job_runs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Run every request and write its report; returns one status row per request."""
-    return _run_requests(spark, tables_dir, out)[0].select("request_id", "status", "files", "lines_in")
+    statuses, _ = _run_requests(spark, tables_dir, out or fresh_path(spark, "requests"))
+    return statuses.select("request_id", "status", "files", "lines_in")
 
 
 def request_reports(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Run every request and write its report; returns the rows written."""
-    return _run_requests(spark, tables_dir, out)[1].select("request_id", "key", "value")
+    return _run_requests(spark, tables_dir, out or fresh_path(spark, "requests"))[1].select("request_id", "key", "value")
+
+
+def request_report_files(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Run every request and confirm from the written folders how many files and rows each report has."""
+    out = out or fresh_path(spark, "requests")
+    _run_requests(spark, tables_dir, out)
+    return written_reports(spark, f"{out}/reports")
 
 
 def _read_manifest(spark: SparkSession, root: str) -> DataFrame | None:

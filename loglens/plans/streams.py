@@ -58,11 +58,3 @@ def stream_matching_lines_sink(spark: SparkSession, tables_dir: str) -> DataFram
 def stream_malformed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     source, table = _source(tables_dir)
     return J.quarantine_job(spark, source, J.table_schema(spark, table), fresh_path(spark, "stream"))
-
-
-def stream_dated_error_intervals_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from loglens.sources.tables import read_table
-
-    source, table = _source(tables_dir)
-    files = read_table(spark, tables_dir, "log_files")
-    return J.watermark_job(spark, source, J.table_schema(spark, table), files, fresh_path(spark, "stream"))

@@ -62,3 +62,31 @@ def test_strict_mode_fails_on_unreadable_lines(spark, tmp_path):
         M.run_mode(spark, d, 1, SHIPPED, str(tmp_path / "m1"), on_malformed="fail")
     got = M.run_mode(spark, d, 3, SHIPPED, str(tmp_path / "m3"), on_malformed="fail")
     assert rows_of_spark(got) == rows_of_spark(L.level_token_counts(spark, d))
+
+
+def _shuffles(node) -> list[tuple[str, str]]:
+    """Partitioning and columns of every shuffle in a physical plan."""
+    here = [(node.outputPartitioning().toString(), node.output().toString())] if node.nodeName() == "Exchange" else []
+    children = node.children()
+    return here + [x for i in range(children.size()) for x in _shuffles(children.apply(i))]
+
+
+def test_a_huge_file_is_never_shuffled_to_one_task(spark):
+    """With broadcasts off, no shuffle deals out lines by their file alone."""
+    from loglens.plans import files as FJ
+    from loglens.plans import requests as RQ
+
+    d = tables_dir("sf0.001")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        requests, configs, files, lines = RQ._tables(spark, d)
+        statuses = RQ.request_statuses(requests, configs, files, lines)
+        for job in (FJ.error_intervals_from_first_entry(spark, d), statuses, RQ.request_report_rows(statuses.checkpoint(), files, lines)):
+            found = _shuffles(job._jdf.queryExecution().executedPlan())
+            assert found and not [x for x in found if x[0].count("#") == 1 and "file_id" in x[0] and "line_id" in x[1]]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

@@ -203,3 +203,15 @@ def test_a_report_folder_has_as_many_files_as_asked_for(spark, tmp_path):
     files = {p.name: len(list(p.glob("part-*"))) for p in (tmp_path / "runs").glob("request_id=*")}
     assert files == {"request_id=1": 3, "request_id=2": 5}
     assert spark.read.csv(f"{out}/request_id=*").count() == 4
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_written_folders_are_complete(spark, tmp_path, folder):
+    d, out = tables_dir(folder), tmp_path / "runs"
+    got = {r["request_id"]: (r["report_files"], r["report_rows"]) for r in RQ.request_report_files(spark, d, str(out)).collect()}
+    rows = {r["request_id"]: r["count"] for r in RQ.request_reports(spark, d).groupBy("request_id").count().collect()}
+    numbers = {k: c[5] for k, c in brute_configs(duck(d)).items()}
+    asked = {r["request_id"]: numbers.get(r["config_id"], 1) for r in spark.read.parquet(f"{d}/job_requests.parquet").collect()}
+    ran = {r["request_id"] for r in RQ.requested_job_runs(spark, d).where("status = 'ran'").collect()}
+    assert got == {i: (asked[i], rows.get(i, 0)) for i in ran}
+    assert all((out / "reports" / f"request_id={i}" / "_SUCCESS").exists() for i in ran)
