@@ -29,6 +29,7 @@ MOST_LETTERS = 24  # longer letter runs are scored in parts
 LONGEST_PIECE = 8
 SEED = 1e-7  # probability of a letter that is no piece
 CACHED_CHUNKS = 500_000
+CACHED_BYTES = 64 << 20  # of scores, one for each chunk and language
 _LETTERS = regex.compile(r"\p{L}+")
 
 
@@ -113,12 +114,13 @@ def fit(
     vocabulary_path: str | None = None,
     docs_per_language: int = 2000,
     words_per_language: int = 8000,
-    most_languages: int = 200,
+    most_languages: int = 1000,
 ) -> PieceModel:
     """Learn from a bounded sample of rows with ``lang`` and ``text``.
 
     About ``docs_per_language`` documents of each of the ``most_languages`` most
-    frequent labels are read, and their most frequent words collected.
+    frequent labels are read, and their most frequent words collected.  Each language
+    is learned from its own words alone, so memory does not grow with their number.
     """
     labelled = labelled.filter("lang is not null and text is not null")
     counted = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages).collect()
@@ -131,24 +133,26 @@ def fit(
     sample = labelled.filter(F.col("lang").isin(languages)).filter(
         F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(shares, F.col("lang")) * (1 << 20)
     )
+    parts = rf"\p{{L}}{{1,{MOST_LETTERS}}}"  # longer runs in parts, as they are scored
     ranked = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     words = (
-        sample.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-        .filter(F.length("word").between(1, MOST_LETTERS))
+        sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(parts), F.lit(0))).alias("word"))
         .groupBy("lang", "word")
         .count()
         .withColumn("rank", F.row_number().over(ranked))
         .filter(F.col("rank") <= words_per_language)
         .collect()
     )
-    model = PieceModel(pieces, languages)
-    names = sorted({r["word"] for r in words})
-    row, column = {w: i for i, w in enumerate(names)}, {k: i for i, k in enumerate(languages)}
-    counts = np.zeros((len(names), len(languages)))
+    own: dict[str, list] = {k: [] for k in languages}
     for r in words:
-        counts[row[r["word"]], column[r["lang"]]] = r["count"]
-    if names:
-        model.learn(names, counts)
+        own[r["lang"]].append((r["word"], r["count"]))
+    model = PieceModel(pieces, languages)
+    for k, language in enumerate(languages):
+        if own[language]:
+            names, counts = zip(*sorted(own[language]))
+            one = PieceModel(pieces, [language])
+            one.learn(list(names), np.array(counts, float)[:, None])
+            model.chances[:, k] = one.chances[:, 0]
     return model
 
 
@@ -164,7 +168,7 @@ class Scorer:
         self.table = np.zeros((0, len(self.model.languages) + 1))
 
     def _rows(self, chunks: list[str]) -> np.ndarray:
-        if len(self.row) > CACHED_CHUNKS:
+        if len(self.row) > CACHED_CHUNKS or self.table.nbytes > CACHED_BYTES:
             self._clear()
         if new := [c for c in chunks if c not in self.row]:
             runs = [[x[i : i + MOST_LETTERS] for x in _LETTERS.findall(c.lower()) for i in range(0, len(x), MOST_LETTERS)] for c in new]
