@@ -165,7 +165,7 @@ class Scorer:
 
     def _clear(self) -> None:
         self.row: dict[str, int] = {}
-        self.table = np.zeros((0, len(self.model.languages) + 1))
+        self.table = np.zeros((1 << 14, len(self.model.languages) + 1))  # grows by doubling
 
     def _rows(self, chunks: list[str]) -> np.ndarray:
         if len(self.row) > CACHED_CHUNKS or self.table.nbytes > CACHED_BYTES:
@@ -182,8 +182,11 @@ class Scorer:
             for k in range(len(self.model.languages)):
                 added[:, k] = np.bincount(of, scores[which, k], len(new))
             added[:, -1] = np.bincount(of, minlength=len(new))
-            self.row.update(zip(new, range(len(self.table), len(self.table) + len(new))))
-            self.table = np.concatenate([self.table, added])
+            first, end = len(self.row), len(self.row) + len(new)
+            while end > len(self.table):
+                self.table = np.concatenate([self.table, np.zeros_like(self.table)])
+            self.table[first:end] = added
+            self.row.update(zip(new, range(first, end)))
         return np.array([self.row[c] for c in chunks], int)
 
     def score(self, texts: pa.Array) -> tuple[list[str], np.ndarray]:
@@ -215,7 +218,7 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = kept(("languages", key), lambda: Scorer(PieceModel(*shared.value)))
         for batch in batches:
-            for at, part in slices(batch.column("text"), 16 << 20):
+            for at, part in slices(batch.column("text")):
                 best, score = scorer.score(part)
                 rows = batch.slice(at, len(part))
                 yield pa.RecordBatch.from_arrays(
