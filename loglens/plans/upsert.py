@@ -8,6 +8,11 @@ its file), replaces those files' per-file counts, and re-sums them into the
 (day, level) table: changed keys are updated, new keys inserted, others
 keep their values.
 
+A batch's work grows with its day, not with the history.  Copies of a line are
+exact, shipping time included, so only lines stored from the same shipping day
+are looked through for them; and lines are stored by their file's date, so
+re-dating reads only the dates of touched files.
+
 Storage: new lines are appended as a part folder per batch; per-file and
 daily counts are small and written as a fresh snapshot per batch.  A batch
 counts only once its row is appended to ``_log``; parts of a batch that
@@ -27,6 +32,7 @@ from loglens.session import fresh_path
 from loglens.sources.tables import read_table
 
 LINE_COLS = ("line_id", "file_id", "byte_offset", "time_ms", "level")
+LINE_SCHEMA = "line_id long, file_id long, byte_offset long, time_ms int, level string, ship_day date, log_date date"
 
 
 class DailyStore:
@@ -44,10 +50,10 @@ class DailyStore:
         self.last = log[-1]["part"] if log else None
         self.seq = log[-1]["seq"] if log else 0
 
-    def lines(self) -> DataFrame | None:
-        if not self.parts:
-            return None
-        return self.spark.read.parquet(*[f"{self.root}/lines/part={p}" for p in self.parts])
+    def lines(self, parts: list[str]) -> DataFrame:
+        """Stored lines; the schema is given, as a batch without new lines leaves a folder without files."""
+        reader = self.spark.read.schema(LINE_SCHEMA).option("basePath", f"{self.root}/lines")
+        return reader.parquet(*[f"{self.root}/lines/part={p}" for p in parts]).drop("part")
 
     def snapshot(self, name: str) -> DataFrame | None:
         return None if self.last is None else self.spark.read.parquet(f"{self.root}/{name}/part={self.last}")
@@ -65,20 +71,26 @@ def merge_batch(store: DailyStore, batch: DataFrame, files: DataFrame) -> bool:
     """Merge one batch of shipped lines; returns False when it adds nothing."""
     spark, root = store.spark, store.root
     part = uuid.uuid4().hex
-    stored = store.lines()
-    fresh = with_fields(batch).select(*LINE_COLS).dropDuplicates(["line_id"])
+    stored = store.lines(store.parts) if store.parts else None
+    # Only dated files can have dated counts; lines of undated files (however
+    # large and however often touched) are never stored.
+    dates = files.where(F.col("log_date").isNotNull()).select("file_id", "log_date")
+    day = F.to_date("shipped_at").alias("ship_day")
+    fresh = with_fields(batch).select(*LINE_COLS, day).distinct().join(dates, "file_id")
     if stored is not None:
-        fresh = fresh.join(stored.select("line_id"), "line_id", "left_anti")
-    fresh.write.parquet(f"{root}/lines/part={part}")
-    fresh = spark.read.parquet(f"{root}/lines/part={part}")
-    if fresh.isEmpty():
+        days = [r[0] for r in batch.select(day).distinct().collect()]
+        fresh = fresh.join(stored.where(F.col("ship_day").isin(days)).select("line_id"), "line_id", "left_anti")
+    fresh.write.partitionBy("log_date").parquet(f"{root}/lines/part={part}")
+    fresh = store.lines([part])
+    touched_dates = [r[0] for r in fresh.select("log_date").distinct().collect()]
+    if not touched_dates:
         return False
-    lines = fresh if stored is None else stored.unionByName(fresh)
-    # Only dated files can have dated counts; an undated file (however large
-    # and however often touched) is never re-scanned.
-    dated_files = files.where(F.col("log_date").isNotNull()).select("file_id")
-    touched = fresh.select("file_id").distinct().join(dated_files, "file_id", "left_semi")
-    redated = dated_lines(lines.join(touched, "file_id", "left_semi"), files, ("level",))
+    touched = fresh.select("file_id").distinct()
+    lines = fresh
+    if stored is not None:
+        earlier = stored.where(F.col("log_date").isin(touched_dates)).join(touched, "file_id", "left_semi")
+        lines = earlier.unionByName(fresh)
+    redated = dated_lines(lines.drop("log_date"), files, ("level",))
     per_file_new = (
         redated.where(F.col("level").isNotNull())
         .groupBy("file_id", F.to_date("event_ts").alias("day"), "level")
