@@ -13,7 +13,7 @@ from loglens.llm.licenses import license_scan
 from loglens.llm.line_dedup import drop_repeated_lines
 from loglens.llm.near_dedup import near_duplicates
 from loglens.llm.packing import pack_documents
-from loglens.llm.sharding import assign_shards
+from loglens.llm.sharding import read_shards, write_shards
 from loglens.llm.substring_dedup import drop_repeated_passages
 from loglens.llm.token_alignment import align_tokenizers, score_links
 from loglens.llm.url_filter import judge_urls
@@ -37,8 +37,10 @@ def remove_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The shard of every document, none over its byte limit."""
-    return assign_shards(documents(spark, tables))
+    """Write all documents in shards, none over its byte limit, and list what each file folder holds."""
+    path = fresh_path(spark, "shards")
+    write_shards(documents(spark, tables), path)
+    return read_shards(spark, path)
 
 
 def find_contamination(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,21 +10,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import id_and_text, stored
+from loglens.llm.common import id_and_text, small, stored
 
 SHARD_BYTES = 16 << 20
 BITS = 128
 
 
-def _bits() -> Column:
+def _bits(doc_id: Column | str = "doc_id", text: Column | str = "text") -> Column:
     """128 hash bits as text: 64 of the id, then 64 of the content.
 
     Rows that share an id are told apart by their texts.
     """
-    halves = F.xxhash64("doc_id"), F.xxhash64(F.lit(1), F.col("text"))
+    halves = F.xxhash64(doc_id), F.xxhash64(F.lit(1), text)
     return F.concat(*(F.lpad(F.bin(h), 64, "0") for h in halves))
 
 
@@ -72,43 +72,63 @@ def build_directory(sized: DataFrame, limit: int) -> DataFrame:
         depth = max(depth + 1, same)
 
 
+def _in_shards(docs: DataFrame, limit: int) -> DataFrame:
+    """``docs``, all columns, with ``_bytes`` of text and ``_shard``: prefix, shard_bytes, shard_rows.
+
+    Each row finds its shard by its own hash, so rows without an id or with a repeated one
+    stay as they are, and a directory small enough to broadcast leaves the texts unmoved.
+    """
+    plain = id_and_text(docs)
+    sized = stored(plain.select(F.octet_length("text").cast("long").alias("bytes"), _bits().alias("bits")), "document-sizes")
+    directory = small(stored(build_directory(sized, limit), "directory"))
+    depths = sorted(r[0] for r in directory.select(F.length("prefix")).distinct().collect())  # at most 129 values
+    text = F.coalesce(docs["text"], F.lit(""))
+    rows = docs.withColumns({"_bytes": F.octet_length(text).cast("long"), "_bits": _bits(docs["doc_id"], text)})
+    found = [F.lit(None).cast("struct<prefix:string,shard_bytes:bigint,shard_rows:bigint>")]
+    for depth in depths:
+        shard = F.struct("prefix", "shard_bytes", "shard_rows").alias(f"_shard{depth}")
+        level = directory.filter(F.length("prefix") == depth).select(F.col("prefix").alias(f"_prefix{depth}"), shard)
+        rows = rows.join(level, F.substring("_bits", 1, depth) == F.col(f"_prefix{depth}"), "left")
+        found.append(F.col(f"_shard{depth}"))
+    return rows.select(*docs.columns, "_bytes", F.coalesce(*found).alias("_shard"))
+
+
 def assign_shards(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     """Per input row: doc_id, bytes, shard (its hash prefix), depth, shard_bytes, shard_rows.
 
     No shard holds more than ``limit`` bytes of text, except one whose rows all
     have the same id and text, or a single longer text.  Null text has 0 bytes.
     """
-    sized = stored(
-        id_and_text(docs).select("doc_id", F.octet_length("text").cast("long").alias("bytes"), _bits().alias("bits")),
-        "document-sizes",
-    )
-    directory = stored(build_directory(sized, limit), "directory")
-    depths = sorted(r[0] for r in directory.select(F.length("prefix")).distinct().collect())  # at most 129 values
-    found = None
-    for depth in depths:
-        part = sized.join(
-            directory.filter(F.length("prefix") == depth), F.substring("bits", 1, depth) == F.col("prefix")
-        )
-        found = part if found is None else found.unionByName(part)
-    if found is None:
-        found = sized.join(directory, F.col("bits") == F.col("prefix"))
-    return found.select(
+    return _in_shards(docs.select("doc_id", "text"), limit).select(
         "doc_id",
-        "bytes",
-        F.col("prefix").alias("shard"),
-        F.length("prefix").alias("depth"),
-        "shard_bytes",
-        "shard_rows",
+        F.col("_bytes").alias("bytes"),
+        F.col("_shard.prefix").alias("shard"),
+        F.length("_shard.prefix").alias("depth"),
+        "_shard.shard_bytes",
+        "_shard.shard_rows",
     )
 
 
-def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> DataFrame:
-    """Write each shard's rows to its own folder ``shard=<prefix>`` below ``path``.
+def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES) -> None:
+    """Write each shard's rows, all columns, to its own folder ``shard=p<prefix>`` below ``path``.
 
-    The path must be new.  Returns the assignment.  Ids must be unique.
+    The path must be new.  A column named ``shard`` is replaced.  Rows without an id and rows
+    that repeat one are written as they are.  An empty table gives an empty folder.
     """
-    shards = stored(assign_shards(docs, limit), "assignment")
-    ids = shards.select(F.col("doc_id").alias("_id"), F.concat(F.lit("p"), "shard").alias("shard"))
-    rows = docs.drop("shard").join(ids, F.col("doc_id") == F.col("_id")).drop("_id")
-    rows.repartition("shard").write.partitionBy("shard").parquet(path)
-    return shards
+    rows = _in_shards(docs.drop("shard"), limit)
+    named = rows.withColumn("shard", F.concat(F.lit("p"), "_shard.prefix")).drop("_bytes", "_shard")
+    named.repartition("shard").write.partitionBy("shard").parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """What the written shards hold, in the columns of ``assign_shards``, counted from the files."""
+    rows = spark.read.schema("doc_id long, text string, shard string").parquet(path)
+    sized = rows.select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
+        F.expr("substring(shard, 2)").alias("shard"),
+    )
+    sums = sized.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"), F.count(F.lit(1)).alias("shard_rows"))
+    return sized.join(sums, "shard").select(
+        "doc_id", "bytes", "shard", F.length("shard").alias("depth"), "shard_bytes", "shard_rows"
+    )

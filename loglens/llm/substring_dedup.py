@@ -27,6 +27,7 @@ from loglens.llm.hashing import U, buffers, slices, window_hashes, word_hashes,
 WINDOW_WORDS = 13
 PERIOD, COVER = 7, (0, 1, 3)
 SLICE_BYTES = 4 << 20
+BUCKET_BYTES = 16 << 20  # text whose hashes are compared at a time, about as many bytes
 _DEALT = "bucket int, keys binary, owners binary, counts binary, settled boolean"
 
 
@@ -71,14 +72,15 @@ def _firsts(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def repeated_keys(
-    rows: DataFrame, hash_rows: Callable, width: int, first_too: bool
+    rows: DataFrame, hash_rows: Callable, width: int, first_too: bool, text_bytes: int
 ) -> DataFrame:
     """Which hashes of each document also occur in another: one row (doc_id, keys).
 
     ``hash_rows(batch)`` yields (keys, owners) arrays.  With ``first_too`` every
     document of a shared hash gets it, else only those behind the smallest id.
     """
-    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(partitions, text_bytes // BUCKET_BYTES + 1)
     mask = U((1 << 8 * width) - 1)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,7 +124,7 @@ def repeated_keys(
 
     return (
         rows.mapInArrow(ask, _DEALT)
-        .repartition(buckets, "bucket")
+        .repartition(partitions, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(answer, "doc_id long, key long")
         .groupBy("doc_id")
@@ -223,8 +225,9 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataF
                     names=["doc_id", "n_words", "n_removed", "text"],
                 )
 
-    shared = repeated_keys(texts, anchors, 5, first_too=True)
-    later = repeated_keys(texts.join(shared, "doc_id"), candidates, 8, first_too=False)
+    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    shared = repeated_keys(texts, anchors, 5, True, text_bytes)
+    later = repeated_keys(texts.join(shared, "doc_id"), candidates, 8, False, text_bytes)
     return texts.join(later, "doc_id", "left").mapInArrow(
         remove, "doc_id long, n_words long, n_removed long, text string"
     )

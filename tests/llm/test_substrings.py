@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from loglens.llm import substring_dedup
 from loglens.llm.substring_dedup import drop_repeated_passages
 from tests.llm.corpus import SCHEMA, frame, odd_rows
 
@@ -28,6 +29,13 @@ def test_every_repeated_passage_goes(spark, window, seed):
     assert sum(v[1] for v in want.values()) > 500
 
 
+def test_more_buckets_than_partitions(spark, monkeypatch):
+    rows = odd_rows(5)
+    want = sorted(map(tuple, drop_repeated_passages(frame(spark, rows)).collect()))
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 500)
+    assert sorted(map(tuple, drop_repeated_passages(frame(spark, rows)).collect())) == want
+
+
 def test_empty_table_and_rows_without_id(spark):
     assert drop_repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
     odd = [(None, "a b", None, None, None, None), (2, None, None, None, None, None)]
