@@ -46,3 +46,8 @@ def test_a_search_reads_only_its_words(index):
     plan = find_phrases(table, [f"w{k} x{k}" for k in range(10)])._jdf.queryExecution().toString()
     pushed = plan[plan.rindex("PushedFilters") :]
     assert "EqualTo(word,w0)" in pushed and "GreaterThan" not in pushed
+
+
+def test_no_lines(spark, tmp_path):
+    write_word_index(spark.createDataFrame([], "line_id long, line string"), str(tmp_path / "index"))
+    assert find_phrases(spark.read.parquet(str(tmp_path / "index")), ["a b"]).count() == 0
