@@ -16,7 +16,6 @@ from loglens.sources.tables import saved
 
 BEFORE = (Window.unboundedPreceding, -1)
 SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-BEHIND = (1, Window.unboundedFollowing)
 
 
 def assemble_records(lines: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
@@ -56,23 +55,26 @@ def excerpts(lines: DataFrame, reach: int = 5, chunk_bytes: int = DEFAULT_CHUNK_
     """Lines whose ``hit`` is true with up to ``reach`` lines before and after, in their file.
 
     Columns: excerpt_id (the first line's id of an unbroken stretch), line_id, hit, line.
+    The next hit is looked up in descending order: Spark adds to a frame that begins at the
+    first row, but works out one that ends at the last row anew for each row.
     """
     c = chunked(lines.select("line_id", "file_id", "byte_offset", "hit", "line"), chunk_bytes)
     order = Window.partitionBy("file_id", "chunk").orderBy("byte_offset", "line_id")
     c = c.withColumn("row", F.row_number().over(order).cast("long")).withColumn("hit_row", F.when(F.col("hit"), F.col("row")))
     c = c.withColumns({
         "hit_before": F.max("hit_row").over(order.rowsBetween(*BEFORE)),
-        "hit_next": F.min("hit_row").over(order.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+        "hit_next": F.min("hit_row").over(Window.partitionBy("file_id", "chunk").orderBy(F.desc("row")).rowsBetween(*SO_FAR)),
     })
     chunks = c.groupBy("file_id", "chunk").agg(
         F.count(F.lit(1)).alias("rows"), F.max("hit_row").alias("last_hit"), F.min("hit_row").alias("first_hit")
     )
     in_file = Window.partitionBy("file_id").orderBy("chunk")
+    backwards = Window.partitionBy("file_id").orderBy(F.desc("chunk"))
     chunks = chunks.withColumn("base", F.coalesce(F.sum("rows").over(in_file.rowsBetween(*BEFORE)), F.lit(0)))
     chunks = chunks.select(
         F.col("file_id").alias("_file"), F.col("chunk").alias("_chunk"), "base",
         F.max(F.col("base") + F.col("last_hit")).over(in_file.rowsBetween(*BEFORE)).alias("_before"),
-        F.min(F.col("base") + F.col("first_hit")).over(in_file.rowsBetween(*BEHIND)).alias("_next"),
+        F.min(F.col("base") + F.col("first_hit")).over(backwards.rowsBetween(*BEFORE)).alias("_next"),
     )
     c = join_chunks(c, chunks)
     row = F.col("base") + F.col("row")

@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.operators import records
 from loglens.operators.records import assemble_records, excerpts
 from loglens.plans import records as R
 from tests.conftest import duck, rows_of_duck, rows_of_spark, tables_dir
@@ -57,6 +58,16 @@ def test_excerpts_cross_chunks(spark, chunk_bytes, reach):
     assert [(r["excerpt_id"], r["line_id"], r["hit"]) for r in got] == want
 
 
+def test_excerpts_take_time_in_proportion_to_a_file(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(records, "saved", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or df)
+    got = excerpts(lines(spark, ["a", "b", "c"]).withColumn("hit", F.col("line_id") == 2), 1)
+    plans.append(got._jdf.queryExecution().toString())
+    # Spark works out a frame that ends at the last row anew for each row.
+    assert "unboundedpreceding$" in plans[0] and not any("unboundedfollowing$" in p for p in plans)
+    assert sorted(r["line_id"] for r in got.collect()) == [1, 2]
+
+
 def test_cluster_logs_are_in_order(spark, tmp_path):
     out = str(tmp_path / "logs")
     rows = R.merged_cluster_timeline(spark, tables_dir("sf0.001"), out=out).orderBy("cluster", "position").collect()
