@@ -64,7 +64,7 @@ def tagged_rows(
     )
     m4 = F.when(w4 & lvl.isNotNull() & hit, _row("mode4", lvl, None, F.length("payload").cast("long")))
     m3 = F.transform(
-        F.filter(tokens_of(F.col("line")), lambda tok: w3 & tok.isin(*words)),
+        F.filter(F.when(w3, tokens_of(F.col("line"))).otherwise(F.array().cast("array<string>")), lambda tok: tok.isin(*words)),
         lambda tok, i: _row(
             "mode3", tok, F.struct(F.col(key).cast("long").alias("id"), (i + 1).cast("int").alias("pos")), None
         ),
@@ -73,12 +73,15 @@ def tagged_rows(
     return logs.select(*group, F.explode(tagged).alias("r")).select(*group, "r.*")
 
 
-def aggregate_tagged(rows: DataFrame, width_ms, group=()) -> DataFrame:
+def aggregate_tagged(rows: DataFrame, width_ms, group=(), copies: bool = True) -> DataFrame:
     """``(group..., report, key, value)``: distinct lines, or mode 4's maximum.
 
     ``width_ms`` is mode 2's interval length, a number or a column of the group.
+    With ``copies=False`` every line comes once, and its rows are only counted:
+    then one row per key leaves each task, not one per line.
     """
-    agg = rows.groupBy(*group, "report", "key").agg(F.count_distinct("uid").alias("n"), F.max("len").alias("max_len"))
+    lines = F.count_distinct("uid") if copies else F.count("uid")
+    agg = rows.groupBy(*group, "report", "key").agg(lines.alias("n"), F.max("len").alias("max_len"))
     value = F.when(F.col("report") == "mode4", F.col("max_len")).otherwise(F.col("n")).cast("long")
     label = interval_label(F.col("key").try_cast("int"), width_ms)
     name = F.when(F.col("report") == "mode2", label).otherwise(F.col("key"))

@@ -28,9 +28,10 @@ from loglens.params import CODE_DEFAULTS
 from loglens.session import fresh_path
 from loglens.operators.filters import matches
 from loglens.sources.reports import csv_options
-from loglens.sources.tables import read_table
+from loglens.sources.tables import read_table, saved
 
 MODES = ("1", "2", "3", "4")
+JOIN_BYTES = 4 << 20  # of a file that meet its parameter sets in one task
 
 
 def _parent(path_col):
@@ -133,30 +134,39 @@ def request_report_rows(statuses: DataFrame, files: DataFrame, lines: DataFrame)
     Requests share their work: each file is reported once per distinct mode and
     parameters that any request wants of it, those small rows are summed (mode
     4: their maximum taken) per input, and requests pick up their input's rows.
+    A line meets only the parameters whose pattern it carries; mode 1's levels
+    without a match are added per file.
     """
     ran = statuses.where(F.col("status") == "ran").select("request_id", "input_path", _settings().alias("job"))
     # Patterns come from the hand-typed parameter sets, so they are few: each
     # line is tested once per distinct pattern with a literal, compiled once per task.
     patterns = sorted(r["pattern"] for r in ran.select("job.pattern").distinct().collect()) or [""]
     number = F.create_map(*[x for i, p in enumerate(patterns) for x in (F.lit(p), F.lit(i + 1))])
+    ran = ran.withColumn("job", F.col("job").withField("pattern", number[F.col("job.pattern")]))
     wanted = named_files(files).join(ran.select("input_path", "job").distinct(), "input_path")
     jobs = wanted.groupBy("file_id").agg(F.collect_set("job").alias("jobs"))  # a few parameter sets
-    logs = with_fields(on_files(lines.select("line_id", "file_id", "byte_offset", "line"), jobs))
-    logs = logs.withColumn("hits", F.array(*[matches(p) for p in patterns])).withColumn("job", F.explode("jobs"))
+    once = on_files(lines.select("line_id", "file_id", "byte_offset", "line"), jobs.select("file_id")).drop("chunk").distinct()
+    once = saved(once, "requested-lines")
+    logs = with_fields(on_files(once, jobs, JOIN_BYTES)).withColumn("hits", F.array(*[matches(p) for p in patterns]))
+    concerns = F.filter("jobs", lambda job: (job["mode"] == "3") | F.element_at("hits", job["pattern"]))
     width = F.col("job.minutes") * 60_000
     rows = tagged_rows(
-        logs,
+        logs.withColumn("job", F.explode(concerns)),
         F.col("job.pattern"),
         F.col("job.start_ms"),
         F.col("job.end_ms"),
         width,
         want=tuple(F.col("job.mode") == m for m in MODES),
         group=("file_id", "job"),
-        hit=F.element_at("hits", number[F.col("job.pattern")]),
+        hit=F.lit(True),
     )
+    counted = aggregate_tagged(rows, width, ("file_id", "job"), copies=False)
+    levels = with_fields(once).where("time_ms is not null and level is not null").select("file_id", F.col("level").alias("key")).distinct()
+    unmatched = levels.join(wanted.where("job.mode = '1'").select("file_id", "job").distinct(), "file_id")
+    unmatched = unmatched.select("file_id", "job", F.lit("mode1").alias("report"), "key", F.lit(0).cast("long").alias("value"))
     value = F.when(F.col("report") == "mode4", F.max("value")).otherwise(F.sum("value"))
     per_input = (
-        wanted.join(aggregate_tagged(rows, width, ("file_id", "job")), ["file_id", "job"])
+        wanted.join(counted.unionByName(unmatched), ["file_id", "job"])
         .groupBy("input_path", "job", "report", "key")
         .agg(value.alias("value"))
     )

@@ -160,6 +160,13 @@ def test_restart_matches_one_run_and_never_reruns(spark, tmp_path):
     assert m.count() == m.select("request_id").distinct().count() == sum(1 for r in want if r[1] == "ran")
 
 
+def test_lines_are_added_up_before_they_leave_a_task(spark):
+    requests, configs, files, lines = RQ._tables(spark, tables_dir("sf0.01"))
+    statuses = RQ.request_statuses(requests, configs, files, lines)
+    plan = RQ.request_report_rows(statuses, files, lines)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max(len" in plan and not re.search(r"keys=\[[^]]*uid#", plan)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_config_sweep_matches_brute_force(spark, folder):
     d = tables_dir(folder)
