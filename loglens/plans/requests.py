@@ -191,24 +191,26 @@ def write_request_reports(statuses: DataFrame, rows: DataFrame, root: str) -> No
     tab-separated for modes 1 and 4 and comma-separated for 2 and 3.
 
     A folder holds ``num_reducers`` files.  One without rows has a blank line,
-    which reads back as no rows.  ``rows`` should be stored: it is read three times.
+    which reads back as no rows.
     """
     ran = statuses.where(F.col("status") == "ran").select("request_id", F.col("num_reducers").cast("long").alias("n"))
     most = ran.agg(F.max("n")).first()[0] or 1
     tasks = max(most, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # A task writes one file per folder, so a folder's files go to different tasks.
     task = F.pmod(F.pmod(F.xxhash64("request_id"), F.lit(tasks)) + F.col("file_no"), F.lit(tasks)).cast("int")
-    placed = rows.join(ran, "request_id").withColumn("file_no", F.pmod(F.xxhash64("key"), F.col("n")))
+    tabs, commas = (F.to_csv(F.struct("key", "value"), csv_options(separator)) for separator in ("\t", ","))
+    text = F.when(F.col("report").isin("mode1", "mode4"), tabs).otherwise(commas)
     by_length = F.when(F.col("report") == "mode3", F.octet_length("key")).otherwise(F.lit(0))
-    for separator, modes in (("\t", ("mode1", "mode4")), (",", ("mode2", "mode3"))):
-        part = placed.where(F.col("report").isin(*modes)).repartitionById(tasks, task)
-        part = part.sortWithinPartitions("request_id", by_length, F.col("key").cast("binary"))
-        part.select("request_id", "key", "value").write.mode("append").options(**csv_options(separator)).partitionBy(
-            "request_id"
-        ).csv(root)
+    placed = rows.join(ran, "request_id").select(
+        "request_id", F.pmod(F.xxhash64("key"), F.col("n")).alias("file_no"), by_length.alias("size"), "key", text.alias("value")
+    )
     numbers = ran.select("request_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("file_no"))
-    empty = numbers.join(placed, ["request_id", "file_no"], "left_anti").repartitionById(tasks, task)
-    empty.select("request_id", F.lit("").alias("value")).write.mode("append").partitionBy("request_id").text(root)
+    all_files = numbers.join(placed, ["request_id", "file_no"], "left").repartitionById(tasks, task)
+    all_files = all_files.sortWithinPartitions("request_id", "size", F.col("key").cast("binary"))
+    # Tasks move their finished files into place themselves: one by one on the driver it takes longer
+    # than writing them.  A folder counts only once it is marked complete.
+    writer = all_files.select("request_id", F.coalesce("value", F.lit("")).alias("value")).write.mode("append")
+    writer.option("mapreduce.fileoutputcommitter.algorithm.version", "2").partitionBy("request_id").text(root)
 
 
 def mark_complete(spark: SparkSession, root: str) -> None:
