@@ -16,6 +16,8 @@ with that folder ran; ``no_input`` if no catalogued file matches; else
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,7 @@ from loglens.sources.tables import read_table, saved
 
 MODES = ("1", "2", "3", "4")
 JOIN_BYTES = 4 << 20  # of a file that meet its parameter sets in one task
+MARKED_AT_ONCE = 32
 
 
 def _parent(path_col):
@@ -217,8 +220,10 @@ def mark_complete(spark: SparkSession, root: str) -> None:
     """Leave a ``_SUCCESS`` file in every request's folder below ``root``, once all reports are written."""
     path = spark._jvm.org.apache.hadoop.fs.Path
     files = path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-    for row in spark.read.parquet(f"{root}/_folders").select("folder").toLocalIterator():
-        files.create(path(f"{row['folder']}/_SUCCESS"), False).close()
+    folders = (row["folder"] for row in spark.read.parquet(f"{root}/_folders").select("folder").toLocalIterator())
+    with ThreadPoolExecutor(MARKED_AT_ONCE) as pool:
+        for some in iter(lambda: list(islice(folders, 100 * MARKED_AT_ONCE)), []):
+            list(pool.map(lambda folder: files.create(path(f"{folder}/_SUCCESS"), False).close(), some))
 
 
 def written_reports(spark: SparkSession, root: str) -> DataFrame:
