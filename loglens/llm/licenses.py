@@ -1,8 +1,9 @@
 """License notices in documents: named phrases, short notices, and an exact set-similarity join.
 
 Short notices differ in a single word, such as the license's name, so all their
-words must stand together and in order.  For longer ones the join compares text blocks with license templates as sets of words and finds
-every block that holds at least ``threshold`` of a template's words.  Words are
+words must stand together and in order to give the license's label.  The join compares
+text blocks with all license templates as sets of words and finds every block that
+holds at least ``threshold`` of a template's words.  Words are
 ordered by how many documents hold them, rarest first.  A block that meets the
 threshold must hold one of a template's few rarest words (prefix filter), must
 be large enough (length filter), and the rank of the first template word it
@@ -92,7 +93,7 @@ def template_matches(docs: DataFrame, templates: dict[str, str], threshold: floa
     """
     by_label = template_words(templates)
     known = sorted({w for ws in by_label.values() for w in ws})
-    block = 2 * max(len(template.split()) for template in templates.values())
+    block = 2 * max(len(_word_list(template)) for template in templates.values())
     texts = docs.select("doc_id", words("text").alias("w"))
     counted = texts.select(F.explode(F.array_intersect("w", _strings(known))).alias("word")).groupBy("word").count()
     frequency = {r["word"]: r["count"] for r in counted.collect()}  # at most one row per template word
@@ -131,16 +132,18 @@ def template_matches(docs: DataFrame, templates: dict[str, str], threshold: floa
 
 
 def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
-    """Per input row: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
+    """Per input row: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score, similar.
 
     ``n_base`` counts the places where a known phrase's words stand together and
     ``first_word``/``last_word`` are the first and last of them; ``labels`` adds
     those of matching templates.  ``score`` is 1 where a phrase or short notice stands, else the
-    best containment, else 0.  Null and empty texts have no words and no labels.
+    best containment of a longer one, else 0.  ``similar`` names every template, short ones
+included, of whose words a block holds ``threshold`` or more.  Null and empty texts have no words and no labels.
     """
     docs = id_and_text(docs)
     notices = {k: w for k, t in templates.items() if 0 < len(w := _word_list(t)) < SHORT_WORDS}
-    longer = {k: t for k, t in templates.items() if len(_word_list(t)) >= SHORT_WORDS}
+    worded = {k: t for k, t in templates.items() if _word_list(t)}
+    longer = F.col("label").isin([k for k in worded if k not in notices])
     per_phrase = docs.select(
         "doc_id",
         bound(
@@ -157,11 +160,15 @@ def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresho
     labels = list(PHRASES.values())
     places = F.concat(*labels)
     base = F.filter(F.array(*(F.when(F.size(x) > 0, F.lit(x)) for x in labels)), lambda x: x.isNotNull())
-    if longer:
-        matches = template_matches(docs, longer, threshold)
+    if worded:
+        matches = template_matches(docs, worded, threshold)
     else:
         matches = docs.sparkSession.createDataFrame([], docs.select("doc_id").schema.add("label", "string").add("containment", "double"))
-    matched = matches.groupBy("doc_id").agg(F.collect_set("label").alias("found"), F.max("containment").alias("best"))
+    matched = matches.groupBy("doc_id").agg(
+        F.collect_set("label").alias("similar"),
+        F.collect_set(F.when(longer, F.col("label"))).alias("found"),
+        F.max(F.when(longer, F.col("containment"))).alias("best"),
+    )
     return (
         per_phrase.select(
             "doc_id",
@@ -187,5 +194,6 @@ def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, thresho
                 ",",
             ).alias("labels"),
             F.when((F.col("n_base") > 0) | (F.size("notices") > 0), 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
+            F.coalesce(F.array_join(F.array_sort("similar"), ","), F.lit("")).alias("similar"),
         )
     )

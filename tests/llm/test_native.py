@@ -79,6 +79,26 @@ def test_short_notices_need_their_distinguishing_words(spark):
     assert got == dict(enumerate(texts.values()))
 
 
+def test_every_template_above_the_threshold_is_named(spark):
+    texts = {
+        "Licensed under CC BY 4.0": "cc-by-nc-4.0",  # 6 of 7 words
+        "Released under the BSD License": "mit-notice",  # 4 of 5 words
+        "Released under a license": "",
+        licenses.TEMPLATES["bsd"].replace("Redistribution", "Copying"): "bsd",
+        "": "",
+    }
+    rows = [(k, t, None, None, None, None) for k, t in enumerate(texts)]
+    got = {r["doc_id"]: r["similar"] for r in licenses.license_scan(frame(spark, rows)).collect()}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_a_hyphenated_notice_lies_whole_in_a_block(spark):
+    notice = " ".join(f"a{k}-b{k}-c{k}" for k in range(8))
+    rows = [(k, "x " * k + notice + " x" * 40, None, None, None, None) for k in range(24)]
+    got = licenses.license_scan(frame(spark, rows), {"made-up": notice}, 1.0).collect()
+    assert len(got) == 24 and {r["labels"] for r in got} == {"made-up"}
+
+
 def test_template_join_finds_every_block(spark, rows):
     from loglens.llm.common import id_and_text
 
