@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from loglens.functions.lines import tokens_of
 
 # Version 2 pages store sorted numbers as bit-packed differences, which dictionaries would prevent.
+TASK_ROWS = 1_000_000  # word occurrences that one task sorts or joins up
 PACKED = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary#line_id": "false"}
 
 
@@ -26,6 +27,11 @@ def line_words(line: str | Column) -> Column:
     return F.filter(tokens_of(line), lambda token: token != "")
 
 
+def _tasks(rows: int, df: DataFrame) -> int:
+    """Enough tasks for ``rows``, so that what one of them holds does not grow with the table."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // TASK_ROWS))
+
+
 def write_word_index(lines: DataFrame, path: str) -> None:
     """Write word, line_id, position (from 1) for every word of ``lines`` to a new folder.
 
@@ -34,7 +40,8 @@ def write_word_index(lines: DataFrame, path: str) -> None:
     found = lines.select("line_id", F.posexplode(line_words("line")).alias("before", "word"))
     rows = found.select("word", "line_id", (F.col("before") + 1).alias("position"))
     order = ("word", "line_id", "position")
-    rows.repartitionByRange(*order).distinct().sortWithinPartitions(*order).write.options(**PACKED).parquet(path)
+    number = lines.agg(F.sum(F.size(line_words("line")))).first()[0] or 0
+    rows.repartitionByRange(_tasks(number, lines), *order).distinct().sortWithinPartitions(*order).write.options(**PACKED).parquet(path)
 
 
 def find_phrases(index: DataFrame, phrases: Iterable[str]) -> DataFrame:
@@ -54,6 +61,9 @@ def find_phrases(index: DataFrame, phrases: Iterable[str]) -> DataFrame:
     # Single comparisons, since a long IN list reaches the scan only as a range from its least to its greatest word.
     sought = index.where(reduce(or_, (F.col("word") == word for word in uses)))
     votes = reduce(lambda rest, word: rest.when(F.col("word") == word, F.array(*uses[word])), uses, F)
+    # Dealt out by line first: a file of the index holds so many places of a frequent word
+    # that a task could not add up their votes where they lie.
+    sought = sought.repartition(_tasks(sought.count(), index), "line_id")
     return (
         sought.select("line_id", "position", F.explode(votes).alias("use"))
         .groupBy("use.phrase", "line_id", (F.col("position") - F.col("use.at")).alias("position"))

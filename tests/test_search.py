@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from loglens.operators import search
 from loglens.operators.search import find_phrases, write_word_index
 from loglens.plans.search import LINE_SEARCH_SQL, line_search_index
 from tests.conftest import duck, rows_of_duck, rows_of_spark, tables_dir
@@ -41,6 +42,14 @@ def test_every_place_of_a_phrase_is_found(index):
     assert find_phrases(table, [" "]).count() == 0
 
 
+def test_tasks_follow_the_number_of_words(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "TASK_ROWS", 100)
+    lines = spark.range(300).selectExpr("id AS line_id", "concat('word a b c d ', id) AS line")
+    write_word_index(lines, str(tmp_path / "index"))
+    sizes = [r["count"] for r in spark.read.parquet(str(tmp_path / "index")).groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 1800 and max(sizes) <= 400
+
+
 def test_a_search_reads_only_its_words(index):
     table, _ = index
     plan = find_phrases(table, [f"w{k} x{k}" for k in range(10)])._jdf.queryExecution().toString()
