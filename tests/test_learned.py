@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from loglens.operators import models as MD
+from loglens.operators import templates
 from loglens.plans import files as FJ
 from loglens.plans import learned as LR
 from loglens.plans import sql as S
@@ -23,6 +25,15 @@ def test_templates_cover_every_line_once(spark):
     assert t.select("template").distinct().count() == t.count()
 
 
+def test_templates_sketch_only_positions_near_the_limits(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(templates, "saved", lambda df, name: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    rows = [(k, f"10:00:00.000 [m] INFO  - took {w} x") for k, w in enumerate("abcd")]
+    got = templates.template_clusters(spark.createDataFrame(rows, "line_id long, line string"), rounds=1)
+    assert re.search(r"approx_count_distinct.*words#\d+L \* 2", plans[1], re.DOTALL)
+    assert [tuple(r) for r in got.collect()] == [("took <*> x", 4)]
+
+
 def test_templates_wildcard_digits(spark):
     rows = [(1, "10:00:00.000 [m] INFO  - took 15 ms"), (2, "10:00:01.000 [m] INFO  - took 27 ms")]
     df = spark.createDataFrame(rows, "line_id long, line string")
