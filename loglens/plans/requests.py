@@ -294,11 +294,11 @@ def run_requests(spark: SparkSession, tables_dir: str, root: str, stop_after_bat
     if manifest is not None:
         todo = todo.join(manifest.select("request_id"), "request_id", "left_anti")
     todo = todo.withColumn("batch_day", F.to_date("requested_at"))
-    rows = request_report_rows(todo, files, lines).checkpoint(eager=True)  # for all batches at once
-    days = [r["batch_day"] for r in todo.select("batch_day").distinct().orderBy("batch_day").collect()]
-    for i, day in enumerate(days):
-        if stop_after_batches is not None and i >= stop_after_batches:
-            break
+    days = [r["batch_day"] for r in todo.select("batch_day").distinct().orderBy("batch_day").collect()][:stop_after_batches]
+    if days:
+        now = todo.where(F.col("batch_day") <= F.lit(days[-1]))
+        rows = request_report_rows(now, files, lines).checkpoint(eager=True)  # for all batches at once
+    for day in days:
         batch = todo.where(F.col("batch_day") == F.lit(day)).drop("batch_day")
         attempt = uuid.uuid4().hex
         write_request_reports(batch, rows.join(batch, "request_id", "left_semi"), f"{root}/reports/attempt={attempt}")

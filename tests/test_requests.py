@@ -160,6 +160,16 @@ def test_restart_matches_one_run_and_never_reruns(spark, tmp_path):
     assert m.count() == m.select("request_id").distinct().count() == sum(1 for r in want if r[1] == "ran")
 
 
+def test_a_stopped_run_only_works_out_its_own_batches(spark, tmp_path, monkeypatch):
+    d, root, work = tables_dir("sf0.01"), str(tmp_path / "runner"), []
+    rows = RQ.request_report_rows
+    monkeypatch.setattr(RQ, "request_report_rows", lambda s, *a: work.append({r["request_id"] for r in s.collect()}) or rows(s, *a))
+    RQ.run_requests(spark, d, root, stop_after_batches=1)
+    RQ.run_requests(spark, d, root)
+    RQ.run_requests(spark, d, root)  # nothing is left to do
+    assert len(work) == 2 and work[0] and work[1] and not work[0] & work[1]
+
+
 def test_lines_are_added_up_before_they_leave_a_task(spark):
     requests, configs, files, lines = RQ._tables(spark, tables_dir("sf0.01"))
     statuses = RQ.request_statuses(requests, configs, files, lines)
