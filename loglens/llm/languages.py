@@ -174,7 +174,7 @@ class Scorer:
             runs = [[x[i : i + MOST_LETTERS] for x in _LETTERS.findall(c.lower()) for i in range(0, len(x), MOST_LETTERS)] for c in new]
             distinct = {r: i for i, r in enumerate(dict.fromkeys(r for rs in runs for r in rs))}
             names = list(distinct)
-            scores = [self.model.log_likelihood(names[i : i + 20_000]) for i in range(0, len(names), 20_000)]
+            scores = [self.model.log_likelihood(names[i : i + 5000]) for i in range(0, len(names), 5000)]
             scores = np.concatenate([np.zeros((0, len(self.model.languages))), *scores])
             of = np.repeat(np.arange(len(new)), list(map(len, runs)))
             which = np.array([distinct[r] for rs in runs for r in rs], int)

@@ -39,6 +39,7 @@ MISSED = 1.2e-5  # largest chance that a pair at the threshold shares no band
 MOST_REGISTERS = 150
 SCALE = 1.02  # ratio of neighbouring register values
 CHUNK_DOCS, CHUNK_SHINGLES = 4096, 4_000_000
+SLICE_BYTES = 1 << 20  # hashing takes about 50 bytes of memory for each byte of a slice
 
 
 def banding(percent: int) -> tuple[int, int]:
@@ -150,7 +151,7 @@ def sketch_documents(texts: DataFrame, percent: int = PERCENT, size: int = SHING
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in slices(batch.column("text")):
+            for at, part in slices(batch.column("text"), SLICE_BYTES):
                 sets = shingle_sets(part, size)
                 full = [s for s in sets if len(s)]
                 values = registers(full, n_bands * width) if full else np.zeros((0, n_bands * width), "<u2")
@@ -199,7 +200,7 @@ def _link_chunks(rows: DataFrame, percent: int) -> DataFrame:
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, part in slices(batch.column("text")):
+            for at, part in slices(batch.column("text"), SLICE_BYTES):
                 sets = pa.array([s.tobytes() for s in shingle_sets(part)], pa.binary())
                 rest = [batch.column(c).slice(at, len(part)) for c in ("unit", "chunks", "doc_id", "sketch")]
                 yield pa.RecordBatch.from_arrays([*rest, sets], names=["unit", "chunks", "doc_id", "sketch", "set"])

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +123,22 @@ def test_components(spark):
 
 def test_empty_table(spark):
     assert near_dedup.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_sketching_takes_little_memory_whatever_the_batch():
+    class Frame:
+        def mapInArrow(self, run, schema):
+            return run
+
+    rng = random.Random(8)
+    texts = [prose(rng, 5000, 50_000) for _ in range(130)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    run = near_dedup.sketch_documents(Frame())
+    assert batch.nbytes > 4 << 20
+    tracemalloc.start()
+    try:
+        rows = sum(out.num_rows for out in run(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == len(texts) and peak < 100 << 20
