@@ -13,7 +13,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loglens.llm import packing, token_files
-from loglens.llm.tokens import encoder
+from loglens.llm.tokens import Encoder, encoder
 from tests.llm.corpus import SCHEMA, frame, odd_rows
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -118,3 +118,14 @@ def test_empty_tables(spark, tmp_path):
     assert packing.pack_documents(none).count() == 0
     token_files.write_ids(token_files.tokenize(none), str(tmp_path / "none"))
     assert token_files.read_ids(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_a_word_is_kept_once_whatever_its_case_and_marks():
+    with open(PATH, encoding="utf-8") as f:
+        use = Encoder(f.read())
+    texts = ["zebra Zebra ZEBRA, zebra. (zebra! Élan élan;", "\u212aelvin kelvin İx ix H\u0331 h\u0331"]
+    ids, starts = use.encode(pa.array(texts))
+    plain = Tokenizer.from_file(PATH)
+    for t, a, b in zip(texts, starts, starts[1:]):
+        assert ids[a:b].tolist() == plain.encode(t, add_special_tokens=False).ids
+    assert sorted(x for x in use.known if "zebra" in x.lower()) == ["(zebra", "(zebra!", "zebra"]
