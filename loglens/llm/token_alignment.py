@@ -1,13 +1,11 @@
 """Which tokens of one tokenizer stand for which tokens of another.
 
-Both token sequences of a text cover the same bytes.  Where a token of each ends at
-the same byte before a token that starts with a space, the sequences are cut into
-windows.  A window's alignment depends on its ids alone, and words repeat, so it is
-worked out once per pair of id tuples and kept.  Inside a window, every byte at
-which tokens of both end closes a group; tokens that share a group are linked.
-
-Neither kind of tokenizer joins a letter or mark to a space behind it, so repeated
-stretches between such places are also tokenised only once.
+Both token sequences of a text cover the same bytes.  Every byte at which tokens of
+both end closes a group; tokens that share a group are linked.
+
+Neither kind of tokenizer joins a letter or mark to a space behind it, so the text is
+cut into stretches between such places.  Words repeat: a stretch is tokenised and
+aligned once and kept.  New stretches are aligned many at a time.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain, compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -71,76 +69,102 @@ class Aligner:
             bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
         self.space = self.b.piece_to_id("▁")
-        self.size_a = {i: len(x) for i, x in self.bytes_a.items()}
-        self.size_b = [len(x) for x in self.bytes_b]
+        self.size_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.size_a[list(self.bytes_a)] = list(map(len, self.bytes_a.values()))
+        self.size_b = np.array(list(map(len, self.bytes_b)))
+        # Each id as text, with each of the three marks that may stand behind it.
+        self.names = [b"%d%c" % (i, m) for i in range(max(len(self.size_a), len(self.size_b))) for m in b",|;"]
+        self.name_sizes = np.array(list(map(len, self.names)))
         self.stretches: dict[bytes, tuple | None] = {}
         self.earlier: dict[bytes, tuple | None] = {}
-        self.windows: dict[tuple, tuple] = {}
-
-    def _window(self, a: tuple, b: tuple) -> tuple[int, int, int, bytes, bytes]:
-        """Tokens of each kind, groups, the groups as text, and links as (id, id, times) in a row."""
-        found = self.windows.get((a, b))
-        if found is None:
-            ends_b = list(accumulate([self.size_b[x] for x in b]))
-            groups, links, i, j, m, end = [], [], 0, 0, 0, 0
-            for k, x in enumerate(a, 1):
-                end += self.size_a[x]
-                while ends_b[m] < end:
-                    m += 1
-                if ends_b[m] > end:
-                    continue
-                if k - i == 1 and m == j:
-                    groups.append(f"{x}|{b[m]}")
-                    links += (x, b[m], 1)
-                else:
-                    part_a, part_b = a[i:k], b[j : m + 1]
-                    groups.append(f"{','.join(map(str, part_a))}|{','.join(map(str, part_b))}")
-                    if len(part_a) * len(part_b) < 64:
-                        links += [v for y in part_a for z in part_b for v in (y, z, 1)]
-                    else:  # repeats are multiplied instead of listed
-                        times = [(y, n, z, o) for y, n in Counter(part_a).items() for z, o in Counter(part_b).items()]
-                        links += [v for y, n, z, o in times for v in (y, z, n * o)]
-                i, j = k, m + 1
-            found = (len(a), len(b), len(groups), ";".join(groups).encode(), array("i", links).tobytes())
-            self.windows[a, b] = found
-        return found
-
-    def _marked(self, ids: list[int], bytes_of) -> dict[int, int]:
-        """Byte offset of each token after the first that starts with a space."""
-        tokens = [bytes_of[x] for x in ids]
-        return {at: k for k, at in enumerate(accumulate(map(len, tokens[:-1])), 1) if tokens[k][:1] == b" "}
-
-    def align(self, a: list[int], b: list[int]) -> tuple[int, int, int, bytes, bytes]:
-        """Alignment of two token sequences over the same bytes, window by window."""
-        in_a, in_b = self._marked(a, self.bytes_a), self._marked(b, self.bytes_b)
-        cuts = [(0, 0), *((in_a[at], in_b[at]) for at in in_a if at in in_b), (len(a), len(b))]
-        parts = [self._window(tuple(a[i:k]), tuple(b[j:m])) for (i, j), (k, m) in zip(cuts, cuts[1:])]
-        *counts, groups, links = zip(*parts)
-        return (*map(sum, counts), b";".join(groups), b"".join(links))
 
-    def _learn(self, texts: list[bytes]) -> Iterator[tuple | None]:
-        """The alignment of each stretch of text, or None if a tokenizer does not give its bytes back."""
+    def _ids(self, texts: list[bytes]) -> tuple[list[list[int]], list[list[int]]]:
+        """Both token sequences of each stretch of text."""
         plain = [x.decode() for x in texts]
         # The second tokenizer puts a space in front by itself; no piece joins it to a line break.
         of_b = self.b.encode([x.removeprefix(" ") for x in plain], num_threads=1)
-        for text, a, b in zip(texts, map(self.a.encode_ordinary, plain), of_b):
-            b = (b or [self.space]) if text[0] == _SPACE else b[1:]
-            if b"".join([self.bytes_a[x] for x in a]) != text or b"".join([self.bytes_b[x] for x in b]) != text:
-                yield None
-            else:
-                yield self.align(a, b) if b" " in text[1:] else self._window(tuple(a), tuple(b))
+        of_b = [(b or [self.space]) if x[0] == _SPACE else b[1:] for x, b in zip(texts, of_b)]
+        return list(map(self.a.encode_ordinary, plain)), of_b
+
+    def _learn(self, texts: list[bytes]) -> list[tuple | None]:
+        """The alignment of each stretch of text, or None if a tokenizer does not give its bytes back."""
+        of_a, of_b = self._ids(texts)
+        back = lambda ids, of: b"".join([of[x] for x in ids])
+        fits = [back(a, self.bytes_a) == x == back(b, self.bytes_b) for x, a, b in zip(texts, of_a, of_b)]
+        if all(fits):
+            return self.align(of_a, of_b)
+        found = iter(self.align(list(compress(of_a, fits)), list(compress(of_b, fits))))
+        return [next(found) if x else None for x in fits]
+
+    def align(self, of_a: list[list[int]], of_b: list[list[int]]) -> list[tuple[int, int, int, bytes, bytes]]:
+        """Alignment of pairs of token sequences, each pair over the same bytes.
+
+        For each pair: tokens of each kind, groups, the groups as text, and links
+        as (id, id, times) in a row.
+        """
+        if not of_a:
+            return []
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (of_a, of_b))
+        a, b = (np.fromiter(chain.from_iterable(x), np.int32, n.sum()) for x, n in ((of_a, n_a), (of_b, n_b)))
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
+        ends = np.zeros((2, end_a[-1] + 1), bool)
+        ends[0, end_a] = ends[1, end_b] = True
+        last_a, last_b = ends[1, end_a], ends[0, end_b]  # tokens that close a group
+        to_a, to_b = np.flatnonzero(last_a) + 1, np.flatnonzero(last_b) + 1
+        size_a, size_b = np.diff(to_a, prepend=0), np.diff(to_b, prepend=0)
+        from_a, from_b = to_a - size_a, to_b - size_b
+        until = np.searchsorted(to_a, np.cumsum(n_a)) + 1  # groups up to the end of each pair
+
+        # A group's tokens of the first kind, then those of the second, each with the mark behind it.
+        names = np.empty(len(a) + len(b), np.int64)
+        names[np.arange(len(a)) + np.repeat(from_b, size_a)] = 3 * a + last_a
+        names[np.arange(len(b)) + np.repeat(to_a, size_b)] = 3 * b + 2 * last_b
+        text = b"".join([self.names[x] for x in names.tolist()])
+        text_ends = np.cumsum(self.name_sizes[names])[np.cumsum(n_a + n_b) - 1].tolist()
+
+        times = size_a * size_b
+        large = np.flatnonzero(times >= 64)  # there, repeats are multiplied instead of listed
+        times[large] = 0
+        upto = np.cumsum(times)
+        group = np.repeat(np.arange(len(times)), times)
+        one, two = np.divmod(np.arange(upto[-1]) - (upto - times)[group], size_b[group])
+        links = np.ones((len(group), 3), np.int32)
+        links[:, 0], links[:, 1] = a[from_a[group] + one], b[from_b[group] + two]
+        links, link_ends = links.tobytes(), (12 * upto[until - 1]).tolist()
+        more: dict[int, bytes] = {}
+        for g in large.tolist():
+            parts = (Counter(x[i:j].tolist()).items() for x, i, j in ((a, from_a[g], to_a[g]), (b, from_b[g], to_b[g])))
+            counted = array("i", [v for (y, n), (z, o) in product(*parts) for v in (y, z, n * o)])
+            k = int(np.searchsorted(until, g, "right"))
+            more[k] = more.get(k, b"") + counted.tobytes()
+
+        found = zip(
+            n_a.tolist(),
+            n_b.tolist(),
+            np.diff(until, prepend=0).tolist(),
+            [text[i : j - 1] for i, j in zip([0, *text_ends], text_ends)],
+            [links[i:j] for i, j in zip([0, *link_ends], link_ends)],
+        )
+        return [(*x, y + more[k]) if k in more else (*x, y) for k, (*x, y) in enumerate(found)] if more else list(found)
 
     def lookup(self, stretches: list[bytes]) -> list[tuple | None]:
         """The alignment of each distinct stretch; those not seen for long are forgotten."""
         recent, earlier = self.stretches, self.earlier
-        found = {x: recent[x] if x in recent else earlier[x] for x in stretches if x in recent or x in earlier}
-        new = [x for x in stretches if x not in found]
+        found = [recent.get(x, NOTHING) for x in stretches]
+        places = [k for k, y in enumerate(found) if y is NOTHING]
+        new = []
+        for k in places:
+            found[k] = earlier.get(stretches[k], NOTHING)
+            if found[k] is NOTHING:
+                new.append(k)
         for i in range(0, len(new), 4096):
-            found.update(zip(part := new[i : i + 4096], self._learn(part)))
-        recent.update((x, y) for x, y in found.items() if len(x) <= LONGEST_CACHED)
+            part = new[i : i + 4096]
+            for k, y in zip(part, self._learn([stretches[k] for k in part])):
+                found[k] = y
+        recent.update((stretches[k], found[k]) for k in places if len(stretches[k]) <= LONGEST_CACHED)
         if len(recent) > CACHED_STRETCHES:
-            self.earlier, self.stretches, self.windows = recent, {}, {}
-        return [found[x] for x in stretches]
+            self.earlier, self.stretches = recent, {}
+        return found
 
 
 def _stretches(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:

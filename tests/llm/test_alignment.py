@@ -99,3 +99,14 @@ def test_frequent_words_outlive_the_rest(monkeypatch):
     for k in range(20):
         once, again = use.lookup([b" the", f" word{k}".encode()]), use.lookup([b" the", f" word{k}".encode()])
         assert once == again and len(use.stretches) + len(use.earlier) < 10
+
+
+def test_many_stretches_aligned_together_equal_each_alone():
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as f, open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as g:
+        use = A.Aligner(f.read(), g.read())
+    stretches = [b" the", b" unheard-of", "\u6f22\u5b57".encode() * 40, b"\nline", b" " + b"y" * 500, b" a", "\u00e9\U0001f600".encode() * 9]
+    stretches = [x if x[:1] in b" \n" else b" " + x for x in stretches]
+    pairs = use._ids(stretches)
+    together = use.align(*pairs)
+    assert together == [use.align([a], [b])[0] for a, b in zip(*pairs)]
+    assert [x[:2] for x in together] == [(len(a), len(b)) for a, b in zip(*pairs)]
