@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm import languages
-from loglens.llm.common import documents, small, stored
+from loglens.llm.common import documents, limit_batches, small, stored
 from loglens.llm.decontamination import contamination
 from loglens.llm.exact_dedup import exact_duplicates
 from loglens.llm.near_dedup import near_duplicates
@@ -29,6 +29,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_identified(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a letter or whose language stays doubtful."""
+    limit_batches(spark)
     model = languages.fit(docs.filter(~languages.held_out("doc_id")))
     rest = F.struct(*(docs[c] for c in docs.columns if c != "text"))
     judged = languages.identify(docs.select(rest.alias("_rest"), "text"), model)
@@ -43,6 +44,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, tables: str) -> DataFram
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    limit_batches(spark)
     return _without(docs, near_duplicates(docs, SIMILAR_PERCENT).filter("not kept"))
 
 
@@ -54,6 +56,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Place the tokens of all documents left in training sequences."""
+    limit_batches(spark)
     return pack_documents(docs)
 
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pytest
+
 import corpus_pipeline
+from loglens.llm.common import BATCH_BYTES, BATCH_SETTING
 from tests.llm.corpus import SCHEMA, frame, odd_rows
 from tests.llm.test_native import folded, normal
 from tests.llm.test_near import brute, variants
@@ -41,3 +45,27 @@ def test_packing_is_the_last_stage_and_keeps_every_document(spark, tmp_path):
     packed = stage(spark, frame(spark, rows), str(tmp_path)).groupBy("doc_id").agg({"length": "sum", "doc_tokens": "max"})
     assert name == "packing" and all(r[1] == r[2] for r in packed.collect()) and packed.count() == len(rows)
     assert stage(spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).count() == 0
+
+
+def _largest_batch(spark) -> int:
+    """Bytes of the largest batch that a Python task gets of 10 MB of long texts in one partition."""
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.nbytes])], names=["n"])
+
+    texts = spark.range(0, 1000, 1, 1).selectExpr("repeat('long text ', 1000) as text")
+    return max(r["n"] for r in texts.mapInArrow(sizes, "n long").collect())
+
+
+@pytest.mark.parametrize("name", ["language", "near copies", "packing"])
+def test_python_tasks_get_long_texts_in_small_batches(spark, tmp_path, name):
+    spark.conf.unset(BATCH_SETTING)
+    try:
+        dict(corpus_pipeline.STAGES)[name](spark, frame(spark, odd_rows(2)), str(tmp_path))
+        assert _largest_batch(spark) < 2 * BATCH_BYTES
+        spark.conf.set(BATCH_SETTING, "100000")  # a limit of the session's own stays
+        dict(corpus_pipeline.STAGES)["packing"](spark, frame(spark, odd_rows(2)), str(tmp_path))
+        assert _largest_batch(spark) < 200_000
+    finally:
+        spark.conf.unset(BATCH_SETTING)
